@@ -1,0 +1,78 @@
+"""Row selection operators: top groups, group maxima, ranked rows, de-duplication.
+
+Top-k results are bounded by k, so they are broadcast when joined back;
+everything else stays a shuffle on the grouping keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_groups(df: DataFrame, key: str, measure: str | Column, n: int = 20) -> DataFrame:
+    """The n groups with the largest summed measure; ties broken by the smaller key.
+
+    Partial aggregation runs before the shuffle on ``key``; the final
+    ``orderBy().limit()`` plans as a bounded top-k (``TakeOrderedAndProject``).
+    """
+    m = F.col(measure) if isinstance(measure, str) else measure
+    return (df.groupBy(key).agg(F.sum(m).alias("total"))
+            .orderBy(F.col("total").desc_nulls_last(), F.col(key).asc())
+            .limit(n))
+
+
+def keep_top_groups(df: DataFrame, key: str, measure: str | Column, n: int = 20) -> DataFrame:
+    """Detail rows of the top-n groups (a semi-join against a k-row table, broadcast)."""
+    top = top_groups(df, key, measure, n).select(key)
+    return df.join(F.broadcast(top), on=key, how="left_semi")
+
+
+def keep_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows equal to their group's maximum, ties kept."""
+    w = Window.partitionBy(*keys)
+    return df.withColumn("_gmax", F.max(value).over(w)).filter(F.col(value) == F.col("_gmax")).drop("_gmax")
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position",
+                head: int | None = None) -> DataFrame:
+    """1-based position within each group; with ``head`` keeps the first rows of each group.
+
+    A ``row_number() <= n`` filter is planned by Spark as a per-group limit
+    before the shuffle (``WindowGroupLimit``).
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn(name, F.row_number().over(w))
+    if head is not None:
+        out = out.filter(F.col(name) <= head)
+    return out
+
+
+def with_group_size(df: DataFrame, keys: Sequence[str], name: str = "group_size") -> DataFrame:
+    """Adds each group's row count: an aggregate joined back on the keys."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.join(sizes, on=list(keys), how="left")
+
+
+def deduplicate(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Distinct whole rows, or one row per key."""
+    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+
+
+def sort_limit(df: DataFrame, order: Sequence[Column], n: int, offset: int = 0) -> DataFrame:
+    """Ordered rows, the first n after an offset."""
+    out = df.orderBy(*order)
+    if offset:
+        out = out.offset(offset)
+    return out.limit(n)
+
+
+def union_sources(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Bag union by column name; absent columns become NULL; each row tagged by its frame."""
+    out = None
+    for name, frame in frames.items():
+        tagged = frame.withColumn(tag, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
