@@ -8,6 +8,7 @@ gives lineage-cutting jobs a checkpoint folder when the cluster names none.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -59,7 +60,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the shared checkpoint location for a job's written outputs."""
+def work_dir(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """A folder under the shared checkpoint location for a job's written outputs.
+
+    ``scope`` (for example the input folder) keeps outputs of different
+    inputs apart: it is hashed into the folder name.
+    """
     base = ensure_checkpoint_dir(spark)
+    if scope:
+        name = f"{name}-{hashlib.md5(scope.encode()).hexdigest()[:10]}"
     return os.path.join(base.rstrip("/"), "quarry-work", name)
