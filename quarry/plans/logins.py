@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.stats import box_stats
-from quarry.sources.tables import table_path
+from quarry.sources.tables import read_table
 
 LOGIN_SCHEMA = "login_time timestamp_ntz, received_at timestamp_ntz"
 BUCKET = "15 minutes"
@@ -30,7 +30,7 @@ MAX_LAG = 24
 
 def read_logins(spark: SparkSession, tables: str) -> DataFrame:
     """Login events with a declared timestamp schema (no inference)."""
-    return spark.read.schema(LOGIN_SCHEMA).parquet(table_path(tables, "app_logins"))
+    return read_table(spark, tables, "app_logins", LOGIN_SCHEMA)
 
 
 def bucket_counts(events: DataFrame, ts: str = "login_time", width: str = BUCKET) -> DataFrame:

@@ -14,8 +14,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """The table, optionally with a declared schema.
+
+    Also makes sure the session has a checkpoint folder, because several
+    jobs cut lineage with ``DataFrame.checkpoint``.
+    """
+    from quarry.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:

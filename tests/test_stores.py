@@ -82,7 +82,8 @@ def test_cut_and_elbow(spark):
     assert el.k == 2
 
 
-def test_clusters_partition_and_profiles(spark, tables):
+def test_clusters_partition_and_profiles(spark, small_tables):
+    tables = small_tables
     cl = stores.store_clusters(spark, tables)
     n = cl.count()
     assert cl.select("store_id").distinct().count() == n
