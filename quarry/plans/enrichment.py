@@ -222,7 +222,7 @@ def opinion_report(spark: SparkSession, tables: str) -> DataFrame:
                                read_table(spark, tables, "store_sku_days"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------
+# ---- the same results as DuckDB statements ---------------------------------------
 
 _US_DATE = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND trim({c}) <> '9/9/9999' THEN try_strptime(trim({c}), '%m/%d/%Y')::DATE END"
 _POSTAL = ("CASE WHEN {c} IS NULL OR regexp_matches(left(trim({c}), 5), '[A-Z]') THEN NULL "

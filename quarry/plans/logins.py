@@ -147,7 +147,7 @@ def login_pacf(spark: SparkSession, tables: str, nlags: int = MAX_LAG) -> DataFr
     return spark.createDataFrame(rows, "lag int, pacf double, band double")
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------
+# ---- the same results as DuckDB statements ---------------------------------------
 
 LOGIN_BUCKET_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 15 MINUTE, login_time) AS bucket_start, count(*) AS logins

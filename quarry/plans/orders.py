@@ -64,7 +64,7 @@ def order_lines_profile(spark: SparkSession, tables: str) -> DataFrame:
                              ["category_name", "product_name", "order_sequence"])
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------
+# ---- the same results as DuckDB statements ---------------------------------------
 
 _CAL = """
   month(d)::INT AS month, weekofyear(d)::INT AS week, (isodow(d) - 1)::INT AS weekday,

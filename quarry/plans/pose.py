@@ -197,7 +197,7 @@ def pose_imputation(spark: SparkSession, tables: str) -> DataFrame:
     return imputation_chain(_filled(spark, tables).checkpoint())
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------
+# ---- the same results as DuckDB statements ---------------------------------------
 
 _FILLED_SQL = """
 WITH b AS (SELECT clip_id, min(frame) AS lo, max(frame) AS hi FROM pose_frames GROUP BY 1),

@@ -230,7 +230,7 @@ def passage_rerank(spark: SparkSession, tables: str, keep: int = 2) -> DataFrame
     return rerank(cands, keep)
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------
+# ---- the same results as DuckDB statements ---------------------------------------
 
 SIMILARITY_SEARCH_SQL = """
 WITH v AS (

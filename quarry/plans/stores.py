@@ -256,7 +256,7 @@ def revenue_json_export(spark: SparkSession, tables: str, out_dir: str | None =
     return spark.read.schema(schema).json(out_dir)
 
 
-# ---- reference SQL (DuckDB), one statement per query ------------------------------
+# ---- the same results as DuckDB statements, one per query -----------------------
 
 _SELECTED_SQL = """
 WITH raw AS (

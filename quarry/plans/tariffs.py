@@ -281,7 +281,7 @@ def tariff_review_routing(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(run.path("recommendations"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------
+# ---- the same results as DuckDB statements ---------------------------------------
 
 _STOPS = ", ".join(f"'{w}'" for w in ["de", "da", "do", "das", "dos", "com", "para", "em", "sem", "e", "a", "o", "as",
                                        "os", "um", "uma", "no", "na", "nos", "nas", "por", "que"])
