@@ -9,16 +9,14 @@ files across tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-OVERFLOW = "_overflow"
-# Stand-in null marker: with it, an empty field reads as '' instead of NULL,
-# so an empty surplus field is still seen as a surplus field.
-_NULL_SENTINEL = "\u0000"
+CORRUPT = "_raw_line"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
@@ -42,15 +40,19 @@ def read_lenient(spark: SparkSession, path: str, names: Sequence[str], sep: str
                  header: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """All-text read that rejects lines with too many fields and pads short lines with NULL.
 
-    The declared schema gets one spare column; a line whose surplus field is
-    present (even empty) has too many fields and is dropped.  Short lines
-    leave their missing trailing fields NULL.  Empty fields come back as
-    ``''`` (callers map blanks to NULL as part of cleaning).
+    Spark keeps the raw text of every line whose field count differs from
+    the schema in a corrupt-record column; the fields of that text are
+    counted (quoted parts removed first), so a line with a surplus field is
+    rejected even when the surplus field is empty, while a short line keeps
+    its fields and NULL for the missing ones.
     """
-    schema = StructType([StructField(n, StringType()) for n in names] + [StructField(OVERFLOW, StringType())])
+    schema = StructType([StructField(n, StringType()) for n in names] + [StructField(CORRUPT, StringType())])
     df = (spark.read.schema(schema).option("sep", sep).option("header", header).option("encoding", encoding)
-          .option("nullValue", _NULL_SENTINEL).option("mode", "PERMISSIVE").csv(path))
-    return df.filter(F.col(OVERFLOW).isNull()).drop(OVERFLOW)
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+    unquoted = F.regexp_replace(F.col(CORRUPT), r'"([^"]|"")*"', "")
+    fields = F.size(F.split(unquoted, re.escape(sep), -1))
+    too_long = F.col(CORRUPT).isNotNull() & (fields > len(names))
+    return df.filter(~too_long).drop(CORRUPT)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
