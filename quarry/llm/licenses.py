@@ -67,14 +67,15 @@ def scan_notices(df: DataFrame, identity: list[str], text: str, notices: DataFra
     document.  Only ``identity`` and the text are read, so other columns can
     have any name.
     """
-    known = (shingle_hashes(notices, "notice", [F.col("license")]).where(F.size("hashes") > 0)
+    known = (shingle_hashes(notices, "notice", [F.col("license")])
              .select("license", F.array_distinct("hashes").alias("shingles"), F.size("hashes").alias("length"))
-             .withColumn("minima", band_minima("shingles", bands)))
-    told = known.select("length", "minima.first").collect()
+             .select("*", F.explode_outer(band_minima("shingles", bands)).alias("m")).where("m.first IS NOT NULL")
+             .select("license", "length", "shingles", "m.*").checkpoint())
+    told = known.select("length", "first").distinct().collect()
     if not told:
         return df.select(*identity, F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("first_word")).limit(0)
     lengths = ", ".join(str(n) for n in sorted({r.length for r in told}))
-    firsts = ", ".join(f"{m}L" if m > -2**63 else "-9223372036854775807L - 1L" for m in sorted({m for r in told for m in r.first}))
+    firsts = ", ".join(f"{m}L" if m > -2**63 else "-9223372036854775807L - 1L" for m in sorted({r.first for r in told}))
     # A window can only meet a notice at a shingle that is first in one of the notice's bands: others need no signature.
     starts = (f"flatten(transform(filter(transform(hashes, (h, i) -> if(h IN ({firsts}), i, NULL)), i -> i IS NOT NULL),"
               f" i -> flatten(transform(array({lengths}), n -> array(struct(n AS length, i - i % n AS start), struct(n AS length, i - i % n - n AS start))))))")
@@ -83,8 +84,7 @@ def scan_notices(df: DataFrame, identity: list[str], text: str, notices: DataFra
     held = (shingle_hashes(df, text, [F.struct(*identity).alias("doc")]).select("doc", F.expr(f"explode_outer({windows}) AS w"))
             .where("w IS NOT NULL").select("doc", "w.*"))
     signed = held.withColumn("m", F.explode_outer(band_minima("part", bands))).select("*", "m.band", "m.first").drop("m")
-    retrieved = signed.join(F.broadcast(known.select("license", "length", "shingles", F.explode("minima").alias("m"))
-                                        .select("license", "length", "shingles", "m.band", "m.first")), ["length", "band", "first"])
+    retrieved = signed.join(F.broadcast(known), ["length", "band", "first"])
     share = F.size(F.array_intersect("part", "shingles")) / F.size("shingles")
     return (retrieved.select("doc", "license", share.alias("containment"), "start").where(F.col("containment") >= min_containment)
             .groupBy("doc", "license").agg(F.max(F.struct("containment", -F.col("start"))).alias("best"))
