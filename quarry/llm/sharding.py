@@ -7,7 +7,7 @@ evenly over the whole order, so equal cuts of it all hold the same mixture.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.running import hash_unit, null_safe_key, running_total
@@ -24,13 +24,13 @@ def interleave(df: DataFrame, source: str, ties: list[str], shards: int = 16, se
     """
     shuffled = (df.drop("shard", "slot").withColumn("__source", null_safe_key(source)).withColumn("__one", F.lit(1).cast("long"))
                 .withColumn("__unit", hash_unit(seed, *ties)))
-    counts = shuffled.groupBy("__source").agg(F.count("*").alias("__rows"))
+    counts = (shuffled.groupBy("__source").agg(F.count("*").alias("__rows"))
+              .withColumn("__total", F.sum("__rows").over(Window.partitionBy(F.lit(1)))))
     ranked = (running_total(shuffled, "__source", "__unit", "__one", "__rank", ties).join(counts, "__source")
               .withColumn("__share", (F.col("__rank") + 0.5) / F.col("__rows")).withColumn("__all", F.lit("all")))
     placed = running_total(ranked, "__all", "__share", "__one", "__place", ["__source", *ties])
-    total = df.groupBy(F.lit("all").alias("__all")).agg(F.count("*").alias("__total"))
     start = F.floor((F.col("shard") * F.col("__total") + F.lit(shards - 1)) / F.lit(shards))
-    return (placed.join(total, "__all").withColumn("shard", F.floor(F.col("__place") * shards / F.col("__total")).cast("int"))
+    return (placed.withColumn("shard", F.floor(F.col("__place") * shards / F.col("__total")).cast("int"))
             .withColumn("slot", (F.col("__place") - start).cast("long"))
             .drop("__source", "__one", "__unit", "__rank", "__rows", "__share", "__all", "__place", "__total"))
 
