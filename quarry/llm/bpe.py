@@ -163,7 +163,7 @@ class BpeCodec:
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
 
-        return encoded(text)
+        return encoded.asNondeterministic()(text)  # so that Spark never repeats it for every use of the ids
 
     def decode(self, ids: str | Column) -> Column:
         """The labels of the ids, joined by a space; ids outside the vocabulary have no label, NULL gives an empty text."""
