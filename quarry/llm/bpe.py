@@ -32,7 +32,7 @@ WHITE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000
 #: How a text is cut into words: contractions, runs of letters, single digits, runs of other symbols.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 #: Words and arcs remembered before a task forgets them all.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Texts decoded at once, which bounds memory.
 TEXTS_AT_ONCE = 500
 
@@ -145,6 +145,14 @@ def automaton_of(definition: str) -> TokenAutomaton:
     return TokenAutomaton(definition)
 
 
+@lru_cache(maxsize=2)
+def labels_of(definition: str) -> pa.Array:
+    """The label of every id; decoding needs no automaton."""
+    model = json.loads(definition)
+    labels = {i: t for t, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model["added_tokens"]}
+    return pa.array([labels.get(i) for i in range(max(labels) + 1)])
+
+
 class BpeCodec:
     """Column expressions that encode texts and decode ids with one tokenizer file, read by the driver."""
 
@@ -171,9 +179,7 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            labels = automaton_of(definition.value).labels
-            table = pa.array([labels.get(i) for i in range(max(labels) + 1)])
-            parts = []
+            table, parts = labels_of(definition.value), []
             for at in range(0, len(lists), TEXTS_AT_ONCE):
                 part = pc.fill_null(lists.slice(at, TEXTS_AT_ONCE), [])
                 known = table.take(part.flatten())
