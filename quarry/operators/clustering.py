@@ -1,23 +1,21 @@
-"""Agglomerative Ward clustering as rounds of Spark joins, and its read-outs.
-
-Ward linkage is reducible, so every pair of clusters that are each other's
-nearest neighbour can merge in the same round without changing the final
-tree (reciprocal nearest neighbours; Murtagh 1983).  Each round is one
-blocked all-pairs join over the *active* clusters, a ``min`` aggregate per
-cluster and a self-join to find reciprocal pairs; the active set is
-checkpointed between rounds so lineage stays short.  The global merge order
-is recovered at the end by sorting merges by height.
-
-The tree is over entities of a bounded list (stores), so the merge table has
-n - 1 rows; read-outs (cuts, cophenetic heights) join against it.
+"""Agglomerative Ward clustering of a bounded list of entities, and its read-outs.
+
+Spark reduces the data to one feature vector per entity.  The exact tree over
+those vectors is one sequence of merges in which each step depends on the last, so
+one task builds it with the nearest-neighbour chain (Murtagh 1983): time grows with
+the square of the list, memory with the list itself, never with the
+rows behind it.  A list of 10,000 stores with 160 features takes 13 MB.  For longer
+lists reduce the entities to weighted centres first; ``size`` carries the weights.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.vectors import block_pairs, squared_distance
+MERGE_SCHEMA = "step int, left long, right long, height double, size long"
 
 
 def number_leaves(vectors: DataFrame, entity: str) -> DataFrame:
@@ -26,91 +24,77 @@ def number_leaves(vectors: DataFrame, entity: str) -> DataFrame:
     return vectors.withColumn("leaf", (F.row_number().over(w) - 1).cast("long"))
 
 
-def ward_merges(leaves: DataFrame, vec: str = "vec", size: str | None = None,
-                block_size: int = 256) -> DataFrame:
-    """Ward tree over numbered leaves ``(leaf, vec[, size])``.
-
-    Returns one row per merge: ``step, left, right, height, size``; leaves
-    keep their numbers and the cluster made at step s is number n + s.
-    ``size`` gives leaves a starting weight (micro-clusters), default 1.
+def chain_merges(centres: np.ndarray, sizes: np.ndarray) -> list[tuple[float, int, int]]:
+    """``(height, kept, gone)`` per merge; a merged cluster goes on under the number of its kept member."""
+    centres, sizes = centres.astype(float).copy(), sizes.astype(float).copy()
+    active, chain, merges = np.ones(len(sizes), bool), [], []
+    while active.sum() > 1:
+        if not chain:
+            chain.append(int(np.flatnonzero(active)[0]))
+        top = chain[-1]
+        others = np.flatnonzero(active)
+        others = others[others != top]
+        apart = np.sqrt(2 * sizes[top] * sizes[others] / (sizes[top] + sizes[others]) * ((centres[others] - centres[top]) ** 2).sum(axis=1))
+        nearest, height = int(others[apart.argmin()]), float(apart.min())
+        if len(chain) > 1 and apart[others == chain[-2]][0] <= height:
+            kept, gone = sorted((top, chain[-2]))
+            merges.append((height, kept, gone))
+            total = sizes[kept] + sizes[gone]
+            centres[kept] = (sizes[kept] * centres[kept] + sizes[gone] * centres[gone]) / total
+            sizes[kept], active[gone] = total, False
+            del chain[-2:]
+        else:
+            chain.append(nearest)
+    return merges
+
+
+def numbered_merges(leaves: pd.DataFrame) -> pd.DataFrame:
+    """Merges in order of height; the cluster made at step s has number n + s."""
+    leaves = leaves.sort_values("leaf")
+    sizes, n = leaves["size"].to_numpy(), len(leaves)
+    merges = chain_merges(np.stack(leaves["vec"]), sizes) if n > 1 else []
+    found, current, weight = [], list(range(n)), [int(s) for s in sizes]
+    # A merge never comes before those of its members: their heights are no larger, and the sort is stable.
+    for step, (height, kept, gone) in enumerate(sorted(merges, key=lambda m: m[0])):
+        weight[kept] += weight[gone]
+        found.append((step, min(current[kept], current[gone]), max(current[kept], current[gone]), height, weight[kept]))
+        current[kept] = n + step
+    out = pd.DataFrame(found, columns=["step", "left", "right", "height", "size"])
+    out["height"] = out["height"].astype(float).cummax()
+    return out
+
+
+def ward_merges(leaves: DataFrame, vec: str = "vec", size: str | None = None) -> DataFrame:
+    """Ward tree over numbered leaves ``(leaf, vec[, size])``, one row per merge.
+
+    Leaves keep their numbers and the cluster made at step s is number n + s.
+    ``size`` gives leaves a starting weight, default 1.
     """
-    spark = leaves.sparkSession
-    sz = F.col(size).cast("double") if size else F.lit(1.0)
-    active = leaves.select(F.col("leaf").alias("rep"), sz.alias("size"), F.col(vec).alias("c")).checkpoint()
-    n = active.count()
-    rounds: list[DataFrame] = []
-    m, rnd = n, 0
-    while m > 1:
-        pairs = block_pairs(active, "rep", m, block_size)
-        a, b = F.col("a_size"), F.col("b_size")
-        dist = F.sqrt(F.lit(2.0) * a * b / (a + b)) * F.sqrt(squared_distance(F.col("a_c"), F.col("b_c")))
-        pairs = pairs.select("a_rep", "b_rep", dist.alias("d"))
-        both = pairs.select(F.col("a_rep").alias("rep"), F.struct(F.col("d"), F.col("b_rep").alias("o")).alias("s")).unionByName(
-            pairs.select(F.col("b_rep").alias("rep"), F.struct(F.col("d"), F.col("a_rep").alias("o")).alias("s")))
-        nn = both.groupBy("rep").agg(F.min("s").alias("s")).select("rep", F.col("s.d").alias("d"), F.col("s.o").alias("nn"))
-        x, y = nn.alias("x"), nn.alias("y")
-        recip = (x.join(y, (F.col("x.nn") == F.col("y.rep")) & (F.col("y.nn") == F.col("x.rep")))
-                 .filter(F.col("x.rep") < F.col("y.rep"))
-                 .select(F.col("x.rep").alias("kept"), F.col("y.rep").alias("gone"), F.col("x.d").alias("height")))
-        ka, kb = active.alias("ka"), active.alias("kb")
-        merged = (recip.join(ka, F.col("kept") == F.col("ka.rep")).join(kb, F.col("gone") == F.col("kb.rep"))
-                  .select("kept", "gone", "height",
-                          (F.col("ka.size") + F.col("kb.size")).alias("size"),
-                          F.zip_with(F.col("ka.c"), F.col("kb.c"),
-                                     lambda p, q: (p * F.col("ka.size") + q * F.col("kb.size")) / (F.col("ka.size") + F.col("kb.size"))).alias("c"))
-                  .checkpoint())
-        rounds.append(merged.select("kept", "gone", "height", "size", F.lit(rnd).alias("round")))
-        touched = merged.select(F.col("kept").alias("rep")).unionByName(merged.select(F.col("gone").alias("rep")))
-        active = (active.join(touched, "rep", "left_anti")
-                  .unionByName(merged.select(F.col("kept").alias("rep"), "size", "c"))
-                  .checkpoint())
-        m = active.count()
-        rnd += 1
-    if not rounds:
-        return spark.createDataFrame([], "step int, left bigint, right bigint, height double, size bigint")
-    allm = rounds[0]
-    for r in rounds[1:]:
-        allm = allm.unionByName(r)
-    # Global merge order: by height, earlier rounds first on equal heights (a
-    # parent never precedes its children).  n - 1 rows, bounded by the list.
-    allm = allm.withColumn("step", (F.row_number().over(Window.orderBy("height", "round", "kept")) - 1).cast("int"))
-    prev_kept = F.lag("step").over(Window.partitionBy("kept").orderBy("step"))
-    allm = allm.withColumn("prev_kept", prev_kept)
-    last_of_rep = allm.groupBy(F.col("kept").alias("gone")).agg(F.max("step").alias("prev_gone"))
-    allm = allm.join(last_of_rep, "gone", "left")
-    nl = F.lit(n).cast("long")
-    child_k = F.when(F.col("prev_kept").isNull(), F.col("kept")).otherwise(nl + F.col("prev_kept"))
-    child_g = F.when(F.col("prev_gone").isNull(), F.col("gone")).otherwise(nl + F.col("prev_gone"))
-    return allm.select(
-        "step",
-        F.least(child_k, child_g).cast("bigint").alias("left"),
-        F.greatest(child_k, child_g).cast("bigint").alias("right"),
-        F.col("height").cast("double").alias("height"),
-        F.col("size").cast("bigint").alias("size"),
-    )
+    weight = F.col(size) if size else F.lit(1)
+    rows = leaves.select("leaf", F.col(vec).alias("vec"), weight.cast("long").alias("size"))
+    return rows.groupBy().applyInPandas(numbered_merges, MERGE_SCHEMA)
 
 
 def leaf_ancestors(merges: DataFrame, n: int) -> DataFrame:
-    """``(leaf, cluster)`` for every leaf and every cluster above it (pointer doubling)."""
-    edges = merges.select(F.col("left").alias("child"), (F.lit(n) + F.col("step")).cast("bigint").alias("anc")).unionByName(
-        merges.select(F.col("right").alias("child"), (F.lit(n) + F.col("step")).cast("bigint").alias("anc")))
-    anc = edges.checkpoint()
-    count = anc.count()
-    while True:
-        hop = (anc.alias("p").join(anc.alias("q"), F.col("p.anc") == F.col("q.child"))
-               .select(F.col("p.child").alias("child"), F.col("q.anc").alias("anc")))
-        nxt = anc.unionByName(hop).distinct().checkpoint()
-        c2 = nxt.count()
-        anc = nxt
-        if c2 == count:
-            break
-        count = c2
-    return anc.filter(F.col("child") < n).select(F.col("child").alias("leaf"), F.col("anc").alias("cluster"))
+    """``(leaf, clusters)``: every leaf with the clusters above it, lowest first."""
+
+    def climb(tree: pd.DataFrame) -> pd.DataFrame:
+        above = {child: n + int(s) for s, a, b in zip(tree["step"], tree["left"], tree["right"]) for child in (int(a), int(b))}
+        paths = []
+        for leaf in range(n):
+            path, node = [], leaf
+            while node in above:
+                node = above[node]
+                path.append(node)
+            paths.append(path)
+        return pd.DataFrame({"leaf": range(n), "clusters": paths})
+
+    return merges.select("step", "left", "right").groupBy().applyInPandas(climb, "leaf long, clusters array<long>")
 
 
 def cut_tree(merges: DataFrame, n: int, k: int | None = 12, height: float | None = None) -> DataFrame:
     """``(leaf, cluster)`` with clusters 1..min(k, n): undo the last k-1 merges, or cut at a height."""
-    anc = leaf_ancestors(merges, n)
+    anc = leaf_ancestors(merges, n).select("leaf", F.explode("clusters").alias("cluster"))
     if height is not None:
         keep = merges.filter(F.col("height") <= F.lit(height)).select((F.lit(n) + F.col("step")).alias("cluster"))
     else:
@@ -125,8 +109,7 @@ def cut_tree(merges: DataFrame, n: int, k: int | None = 12, height: float | None
 def cophenetic_heights(pairs: DataFrame, merges: DataFrame, n: int,
                        a: str = "leaf_a", b: str = "leaf_b") -> DataFrame:
     """Adds ``coph``: the height of the first merge joining each pair's leaves."""
-    anc = leaf_ancestors(merges, n)
-    arrs = anc.groupBy("leaf").agg(F.array_sort(F.collect_list("cluster")).alias("anc"))
+    arrs = leaf_ancestors(merges, n).withColumnRenamed("clusters", "anc")
     pa = arrs.select(F.col("leaf").alias(a), F.col("anc").alias("_anc_a"))
     pb = arrs.select(F.col("leaf").alias(b), F.col("anc").alias("_anc_b"))
     heights = merges.select((F.lit(n) + F.col("step")).alias("_lca"), F.col("height").alias("coph"))

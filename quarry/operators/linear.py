@@ -129,7 +129,7 @@ class HingeModel:
 
 
 def fit_hinge(rows: DataFrame, key: str, label: str, features: DataFrame, alpha: float = 6e-7,
-              seed: int = 42, row_id: str | None = None, rows_per_partition: int = 50_000,
+              seed: int = 42, row_id: str | None = None, partitions: int = 16,
               block_cells: int = 20_000_000) -> HingeModel:
     """Fit on ``rows`` (key, label) with sparse ``features`` (key, term, weight).
 
@@ -147,9 +147,7 @@ def fit_hinge(rows: DataFrame, key: str, label: str, features: DataFrame, alpha:
         F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
         F.coalesce("weights", F.array().cast("array<double>")).alias("weights"),
         seeded_hash(seed, F.col("_key")).alias("_order"))
-    n = train.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    train = train.repartition(parts, "_key")
+    train = train.repartition(partitions, "_key")
     raw = train.mapInPandas(_sgd_partition(labels, alpha, block_cells), WEIGHT_SCHEMA)
     raw = raw.checkpoint()
     total = raw.filter(F.col("term").isNull()).groupBy("label").agg(F.sum("n").alias("rows"))

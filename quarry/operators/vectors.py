@@ -14,15 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 100_000
-
 
 def feature_levels(cells: DataFrame, feature: str = "feature") -> list[str]:
-    """Sorted distinct feature names; refuses an unbounded feature set."""
-    levels = [r[0] for r in cells.select(feature).distinct().orderBy(feature).limit(MAX_FEATURES + 1).collect()]
-    if len(levels) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} distinct features; pass a bounded feature list")
-    return levels
+    """Sorted distinct feature names; the caller's selection (top products by quarter) bounds them."""
+    return [r[0] for r in cells.select(feature).distinct().orderBy(feature).collect()]
 
 
 def dense_vectors(cells: DataFrame, entity: str, feature: str, value: str,

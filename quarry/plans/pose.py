@@ -168,6 +168,7 @@ def imputation_chain(filled: DataFrame) -> DataFrame:
     for p, clamp_after in (("rs", True), ("ls", False)):
         wide = ar1_step(wide, p, ["x", "y"])
         wide = reg_step(wide, p, {"x": [f"{p}x_1", "nx", "nx_1"], "y": [f"{p}y_1", "ny", "ny_1"]}, clamp_after)
+        wide = _relag(wide, [f"{p}x", f"{p}y"]).checkpoint()
     wide = ar1_step(wide, "re", ["x"])
     return wide.select("clip_id", "frame", F.explode(F.array(
         *[F.struct(F.lit(j).alias("joint"), F.col(f"{p}x").alias("x"), F.col(f"{p}y").alias("y")) for j, p in names.items()]

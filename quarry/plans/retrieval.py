@@ -153,10 +153,11 @@ class PassageIndex:
         self.spark, self.root = spark, root
 
     def versions(self) -> list[int]:
-        if not os.path.isdir(self.root):
-            return []
-        return sorted(int(d[2:]) for d in os.listdir(self.root)
-                      if d.startswith("v=") and os.path.exists(os.path.join(self.root, d, "_SUCCESS")))
+        """Finished versions, found through Hadoop's file systems, so the folder may lie in any store."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(int(status.getPath().getParent().getName()[2:]) for status in found)
 
     def current(self) -> DataFrame | None:
         v = self.versions()
@@ -221,7 +222,7 @@ def similarity_search(spark: SparkSession, tables: str, k: int = K) -> DataFrame
 
 
 def passage_index_build(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    root = root or work_dir(spark, "passage_index", scope=os.path.abspath(tables))
+    root = root or work_dir(spark, "passage_index")
     return PassageIndex(spark, root).write(build_index(read_table(spark, tables, "documents"), "doc_id", "text"))
 
 

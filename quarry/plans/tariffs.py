@@ -110,8 +110,9 @@ def require_columns(df: DataFrame, columns=REQUIRED_COLUMNS) -> None:
 def train_classifier(train: DataFrame, alpha: float = ALPHA, seed: int = SEED) -> tuple[TfidfModel, HingeModel]:
     """TF-IDF fitted once on the training text, then the linear hinge model."""
     require_columns(train)
+    draws = train.select(F.concat_ws(":", "label", "draw").alias("_draw"), "clean_text")
     docs = train.select("line_id", "clean_text").distinct()
-    tfidf = fit_tfidf(docs, "line_id", "clean_text")
+    tfidf = fit_tfidf(draws, "_draw", "clean_text")
     tfidf = TfidfModel(tfidf.idf.checkpoint())
     feats = tfidf.transform(docs, "line_id", "clean_text")
     rows = train.select("line_id", "label", F.concat_ws(":", "label", "draw").alias("_draw"))
@@ -185,18 +186,21 @@ def route(pred: DataFrame, flagged: DataFrame) -> DataFrame:
 
 
 class TariffRun:
-    """Folders of one input's tariff chain: cleaned snapshot, sample sets, model, reports."""
+    """One run of the tariff chain: cleaned snapshot, sample sets, model and predictions, each written once and read back."""
 
     def __init__(self, spark: SparkSession, tables: str, root: str | None = None):
         self.spark, self.tables = spark, tables
-        self.root = root or work_dir(spark, "tariff", scope=os.path.abspath(tables))
+        self.root = root or work_dir(spark, "tariff")
+        self.written: set[str] = set()
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def _done(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.path(name), "_SUCCESS")) or \
-            os.path.exists(os.path.join(self.path(name), "linear", "bias", "_SUCCESS"))
+        """Whether this run has written the part; the caller writes it if not."""
+        done = name in self.written
+        self.written.add(name)
+        return done
 
     def clean(self) -> DataFrame:
         if not self._done("clean"):

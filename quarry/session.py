@@ -8,9 +8,8 @@ gives lineage-cutting jobs a checkpoint folder when the cluster names none.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="quarry-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", base)
@@ -60,13 +61,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def work_dir(spark: SparkSession, name: str, scope: str | None = None) -> str:
-    """A folder under the shared checkpoint location for a job's written outputs.
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint location for one run's written outputs.
 
-    ``scope`` (for example the input folder) keeps outputs of different
-    inputs apart: it is hashed into the folder name.
+    Every call names another folder, so runs never read or overwrite what
+    another run or another input has written.
     """
-    base = ensure_checkpoint_dir(spark)
-    if scope:
-        name = f"{name}-{hashlib.md5(scope.encode()).hexdigest()[:10]}"
-    return os.path.join(base.rstrip("/"), "quarry-work", name)
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/quarry-work/{name}-{uuid.uuid4().hex}"

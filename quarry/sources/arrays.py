@@ -27,10 +27,10 @@ def _decode(batches):
             m = np.load(io.BytesIO(content), allow_pickle=False)
             if m.ndim != 2 or m.shape[1] != 1 + 3 * JOINTS:
                 raise ValueError(f"{path}: expected a (frames x {1 + 3 * JOINTS}) matrix, got {m.shape}")
-            joints = m[:, 1:].reshape(len(m), JOINTS, 3)
+            joints = m[:, 1:].reshape(len(m), 3, JOINTS)  # all x, then all y, then all confidences
             out.append(pd.DataFrame({
                 "clip_id": clip, "frame": m[:, 0].astype("int32"),
-                "xs": list(joints[:, :, 0]), "ys": list(joints[:, :, 1]), "cs": list(joints[:, :, 2])}))
+                "xs": list(joints[:, 0]), "ys": list(joints[:, 1]), "cs": list(joints[:, 2])}))
         if out:
             yield pd.concat(out, ignore_index=True)
 

@@ -63,7 +63,7 @@ def test_ward_matches_naive(spark):
     rng = np.random.default_rng(3)
     pts = rng.normal(size=(40, 3)).round(3)
     leaves = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], "leaf long, vec array<double>")
-    merges = clustering.ward_merges(leaves, block_size=8).orderBy("step").collect()
+    merges = clustering.ward_merges(leaves).orderBy("step").collect()
     got = [r.height for r in merges]
     assert np.allclose(sorted(got), sorted(_naive_ward(pts)))
     assert all(got[i] <= got[i + 1] + 1e-12 for i in range(len(got) - 1))
