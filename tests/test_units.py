@@ -85,3 +85,36 @@ def test_tariff_classifier_quality_and_routing(spark, tables):
     assert routed.count() == public == routed.select("line_id").distinct().count()
     flagged = {r.label for r in tariffs.tariff_low_precision_codes(spark, tables).filter("flagged = 1").collect()}
     assert not flagged & {r.recommendation for r in routed.select("recommendation").distinct().collect()}
+
+
+def test_topics_equal_a_dense_decomposition(spark):
+    """Made-up concordance lines; singular values of the centred counts by NumPy on the dense matrix."""
+    import numpy as np
+
+    from quarry.plans.papers import topics
+
+    rng = np.random.default_rng(2)
+    lines = [" ".join(rng.choice(list("abcdefghijklmnop"), 12)) for _ in range(60)]
+    hits = spark.createDataFrame([(1, line[:11], line[12:]) for line in lines], "item_id long, left_context string, right_context string")
+    dense = np.array([[line.split().count(t) for t in "abcdefghijklmnop"] for line in lines], float)
+    expected = np.linalg.svd(dense - dense.mean(axis=0), compute_uv=False)[:10]
+    got = topics(hits).orderBy("component").collect()
+    assert np.allclose([r.singular_value for r in got], expected, rtol=1e-6)
+
+
+def test_tag_inside_a_word_leaves_one_word(spark):
+    from quarry.plans.papers import clean_tokens
+
+    df = spark.createDataFrame([("ab<b>cd</b> ef",)], "text string")
+    assert df.select(clean_tokens("text")).first()[0] == ["abcd", "ef"]
+
+
+def test_array_file_layout(spark, tmp_path):
+    """A made-up clip: frame number, then all x, all y, all confidences."""
+    import numpy as np
+
+    from quarry.sources.arrays import read_array_files
+
+    np.save(tmp_path / "clip.npy", np.array([[7.0, *range(18), *range(100, 118), *range(200, 218)]]))
+    row = read_array_files(spark, str(tmp_path)).first()
+    assert (row.clip_id, row.frame, row.xs[1], row.ys[1], row.cs[17]) == ("clip", 7, 1.0, 101.0, 217.0)
