@@ -231,6 +231,23 @@ def passage_rerank(spark: SparkSession, tables: str, keep: int = 2) -> DataFrame
     return rerank(cands, keep)
 
 
+def question_context_run(spark: SparkSession, tables: str, keep: int = 2, candidates: int = 10, root: str | None = None) -> DataFrame:
+    """Per question the best passages and the filled prompt: search in the stored index, rerank, assemble."""
+    docs = read_table(spark, tables, "documents").where("text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    questions = read_table(spark, tables, "benchmark").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    index = PassageIndex(spark, root or work_dir(spark, "question_index"))
+    if index.current() is None:
+        index.write(build_index(docs, "doc_id", "text"))
+    # Questions have negative numbers, so none equals a passage's.
+    asked = embed_text(questions.select((-F.col("item_id") - 1).alias("id"), "text"), "text", "e").select("id", "e").checkpoint()
+    near = knn_between(asked, index.current().select("id", F.col("embedding").alias("e")), "id", "e", candidates)
+    found = (near.select((-F.col("query_id") - 1).alias("item_id"), F.col("vec_id").alias("doc_id"), F.col("rank").alias("retrieval_rank"),
+                         F.col("similarity").alias("retrieval_score"))
+             .join(questions.withColumnRenamed("text", "question"), "item_id").join(docs.withColumnRenamed("text", "passage"), "doc_id"))
+    best = rerank(found, keep).join(docs, "doc_id")
+    return assemble_prompts(questions, best)
+
+
 # ---- the same results as DuckDB statements ---------------------------------------
 
 SIMILARITY_SEARCH_SQL = """

@@ -210,6 +210,18 @@ def clustering_run(sales: DataFrame, out_dir: str, k: int = 12) -> DataFrame:
     return totals.join(clusters, "store_id").select("store_id", "period", "cluster", "net_revenue")
 
 
+def store_cluster_context(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cluster its stores and the mean travel, workforce and county figures of their sites."""
+    from quarry.plans.enrichment import store_enrichment
+
+    means = {"mean_miles": "miles", "mean_drive_minutes": "drive_minutes", "mean_hourly_pay": "mean_hourly_pay",
+             "mean_part_time_rate": "part_time_rate", "mean_population": "population", "mean_poverty_share": "poverty_share"}
+    sites = store_enrichment(spark, tables).select("store_id", *set(means.values()), F.lit(1).alias("site"))
+    return (store_clusters(spark, tables).join(sites, "store_id", "left").groupBy("cluster")
+            .agg(F.count("*").alias("stores"), F.array_join(F.array_sort(F.collect_list("store_id")), ",").alias("stores_list"),
+                 F.count("site").alias("sites"), *[F.avg(c).alias(n) for n, c in means.items()]))
+
+
 def store_clustering_run(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or work_dir(spark, "store_clustering")
     return clustering_run(read_table(spark, tables, "store_sku_days"), out_dir)

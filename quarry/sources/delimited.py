@@ -19,23 +19,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 CORRUPT = "_raw_line"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
-                   header: bool = True, encoding: str = "UTF-8", columns: Sequence[str] | None = None,
-                   limit: int | None = None) -> DataFrame:
-    """Delimited files with a declared schema; optional column subset and row cap.
-
-    Leading white space of values is dropped (``ignoreLeadingWhiteSpace``).
-    """
-    df = (spark.read.schema(schema).option("sep", sep).option("header", header)
-          .option("encoding", encoding).option("ignoreLeadingWhiteSpace", True).option("mode", "PERMISSIVE")
-          .csv(path))
-    if columns:
-        df = df.select(*columns)
-    if limit is not None:
-        df = df.limit(limit)
-    return df
-
-
 def read_lenient(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",",
                  header: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """All-text read that rejects lines with too many fields and pads short lines with NULL.
@@ -55,8 +38,23 @@ def read_lenient(spark: SparkSession, path: str, names: Sequence[str], sep: str
     return df.filter(~too_long).drop(CORRUPT)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
-                    columns: Sequence[str] | None = None, mode: str = "overwrite") -> None:
-    """CSV or TSV export, one file per task."""
-    out = df.select(*columns) if columns else df
-    out.write.mode(mode).option("sep", sep).option("header", header).csv(path)
+def read_chapter_folders(spark: SparkSession, root: str, chapters: Sequence[int], names: Sequence[str], sep: str = "@") -> DataFrame:
+    """Latin-1 lines from the folders ``<chapter>_Capitulo`` of the wanted chapters, as ``chapter`` and text columns.
+
+    Other folders are not read, and wanted ones may be missing.  Nothing is quoted; lines with more
+    fields than names are skipped, empty fields are NULL.
+    """
+    wanted = "{" + ",".join(map(str, chapters)) + "}"
+    lines = (spark.read.schema("line string").option("header", True).option("encoding", "ISO-8859-1").option("sep", "\u0001").option("quote", "")
+             .option("maxCharsPerColumn", -1).csv(f"{root}/{wanted}_Capitulo")
+             .select("line", F.regexp_extract("_metadata.file_path", r"/([0-9]+)_Capitulo/", 1).cast("int").alias("chapter")))
+    fields = F.split("line", re.escape(sep), -1)
+    value = lambda i: F.nullif(F.get("fields", F.lit(i)), F.lit(""))
+    return (lines.select("chapter", fields.alias("fields")).where(F.size("fields") <= len(names))
+            .select("chapter", *[value(i).alias(n) for i, n in enumerate(names)]))
+
+
+def read_login_events(spark: SparkSession, root: str) -> DataFrame:
+    """One ``login_time`` per entry of the array in every (multi-line) JSON file below the folder."""
+    files = spark.read.schema("login_time array<string>").option("multiLine", True).option("recursiveFileLookup", True).json(root)
+    return files.select(F.explode("login_time").alias("text")).select(F.col("text").cast("timestamp_ntz").alias("login_time"))

@@ -118,3 +118,39 @@ def test_array_file_layout(spark, tmp_path):
     np.save(tmp_path / "clip.npy", np.array([[7.0, *range(18), *range(100, 118), *range(200, 218)]]))
     row = read_array_files(spark, str(tmp_path)).first()
     assert (row.clip_id, row.frame, row.xs[1], row.ys[1], row.cs[17]) == ("clip", 7, 1.0, 101.0, 217.0)
+
+
+def test_a_batch_delivered_again_counts_once(spark, tables, tmp_path):
+    from quarry.plans import extracts
+
+    raw = extracts.read_sales(spark, tables)
+    for number, part in ((0, "SKU_NBR < '5'"), (1, "SKU_NBR >= '5'"), (0, "SKU_NBR < '5'")):
+        extracts.apply_batch(raw.where(part), number, str(tmp_path))
+    at_once = tmp_path / "all"
+    extracts.apply_batch(raw, 0, str(at_once))
+    got, expected = (extracts.current_totals(spark, str(p)).select("store_id", "sale_date", "lines", "units") for p in (f"{tmp_path}/batch=*", at_once))
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
+def test_chapter_folders(spark, tmp_path):
+    """Made-up lines: one field too many, a missing value, a quote, a Latin-1 letter and the junk chapter."""
+    from quarry.sources.delimited import read_chapter_folders
+
+    for chapter, lines in ((1, ["1@a@é\"x ", "2@a@b@c", "3@@b"]), (77, ["4@a@b"])):
+        folder = tmp_path / f"{chapter}_Capitulo"
+        folder.mkdir()
+        (folder / "part.txt").write_bytes("\n".join(["id@code@text", *lines]).encode("latin-1"))
+    rows = read_chapter_folders(spark, str(tmp_path), [1, 2], ["id", "code", "text"]).collect()
+    assert sorted((r.chapter, r.id, r.code, r.text) for r in rows if r.code) == [(1, "1", "a", 'é"x ')]
+    assert [(r.id, r.code, r.text) for r in rows if not r.code] == [("3", None, "b")]
+
+
+def test_changed_tables_change_tariff_results(spark, small_tables, tmp_path):
+    from quarry.plans import tariffs
+
+    lines = spark.read.parquet(f"{small_tables}/tariff_lines.parquet")
+    lines.write.parquet(f"{tmp_path}/tariff_lines.parquet")
+    before = tariffs.tariff_lines_clean(spark, str(tmp_path)).count()
+    lines.where("line_id % 2 = 0").write.mode("overwrite").parquet(f"{tmp_path}/tariff_lines.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert 0 < tariffs.tariff_lines_clean(spark, str(tmp_path)).count() < before
