@@ -51,8 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     codec = BpeCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = docs.select("doc_id", "lang", "source", codec.encode("text").alias("ids"))
-    return ids.select("*", F.size("ids").alias("n_tokens"), codec.decode("ids").alias("decoded"))
+    return codec.encode(docs, "text", ["doc_id", "lang", "source"], decoded=True).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

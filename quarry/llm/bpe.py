@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from quarry.sources.tables import read_table
 
@@ -33,8 +35,8 @@ WHITE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 #: Words and arcs remembered before a task forgets them all.
 REMEMBERED = 200_000
-#: Texts decoded at once, which bounds memory.
-TEXTS_AT_ONCE = 500
+#: Texts whose ids are held at once, which bounds memory.
+TEXTS_AT_ONCE = 100
 
 
 def byte_symbols() -> list[str]:
@@ -153,25 +155,41 @@ def labels_of(definition: str) -> pa.Array:
     return pa.array([labels.get(i) for i in range(max(labels) + 1)])
 
 
+def decode_lists(lists: pa.Array, labels: pa.Array) -> pa.Array:
+    """The labels of each list's ids, joined by a space."""
+    lists = pc.fill_null(lists, [])
+    offsets = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))].astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), labels.take(lists.flatten())), " ")
+
+
 class BpeCodec:
-    """Column expressions that encode texts and decode ids with one tokenizer file, read by the driver."""
+    """Encodes texts and decodes ids with one tokenizer file, which the driver reads."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
             self.definition = spark.sparkContext.broadcast(f.read())
 
-    def encode(self, text: str | Column) -> Column:
-        """``array<int>`` of token ids; empty for NULL and empty texts."""
+    def encode(self, df: DataFrame, text: str, keep: list[str], decoded: bool = False) -> DataFrame:
+        """The columns ``keep`` of ``df`` and ``ids``; with ``decoded`` also the text that the ids stand for.
+
+        NULL and empty texts have no ids.  Texts pass through in small groups,
+        so memory doesn't grow with the size of a partition.
+        """
         definition = self.definition
 
-        @F.arrow_udf("array<int>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            automaton = automaton_of(definition.value)
-            found = [np.array(automaton.encode(t.as_py()), np.int32) for t in texts]
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton, labels = automaton_of(definition.value), labels_of(definition.value)
+            for batch in batches:
+                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    *kept, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+                    ids = pa.array([automaton.encode(t.as_py()) for t in texts], pa.list_(pa.int32()))
+                    found = [*kept, ids, *([decode_lists(ids, labels)] if decoded else [])]
+                    yield pa.RecordBatch.from_arrays(found, names)
 
-        return encoded.asNondeterministic()(text)  # so that Spark never repeats it for every use of the ids
+        rows = df.select(*keep, F.col(text).alias("__text"))
+        schema = StructType([*rows.schema.fields[:-1], StructField("ids", ArrayType(IntegerType())), *([StructField("decoded", StringType())] if decoded else [])])
+        names = schema.names
+        return rows.mapInArrow(encoded, schema)
 
     def decode(self, ids: str | Column) -> Column:
         """The labels of the ids, joined by a space; ids outside the vocabulary have no label, NULL gives an empty text."""
@@ -179,13 +197,7 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            table, parts = labels_of(definition.value), []
-            for at in range(0, len(lists), TEXTS_AT_ONCE):
-                part = pc.fill_null(lists.slice(at, TEXTS_AT_ONCE), [])
-                known = table.take(part.flatten())
-                offsets = np.r_[0, np.cumsum(pc.list_value_length(part).to_numpy(zero_copy_only=False))]
-                parts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), known), " "))
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            return decode_lists(lists, labels_of(definition.value))
 
         return decoded(ids)
 
@@ -196,6 +208,6 @@ def round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = No
     The file defaults to the 49k-word vocabulary in the folder that TOKENIZER_DIR names.
     """
     codec = BpeCodec(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-                      F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+    tokens = codec.encode(read_table(spark, folder, "documents"), "text", ["doc_id"], decoded=True)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

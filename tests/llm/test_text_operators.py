@@ -84,7 +84,9 @@ def test_encoding_equals_the_tokenizer(spark, tokenizer_file, tables):
     texts = ODD_TEXTS + [r.text for r in spark.read.parquet(f"{tables}/documents.parquet").select("text").collect()]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     codec = BpeCodec(spark, tokenizer_file)
-    rows = df.select("doc_id", codec.encode("text").alias("ids")).select("doc_id", "ids", codec.decode("ids").alias("decoded")).collect()
+    encoded = codec.encode(df, "text", ["doc_id"], decoded=True)
+    assert encoded.where(codec.decode("ids") != encoded.decoded).count() == 0
+    rows = encoded.collect()
     reference = Tokenizer.from_file(tokenizer_file)
     for r in rows:
         ids = reference.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
