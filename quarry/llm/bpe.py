@@ -143,7 +143,7 @@ class TokenAutomaton:
 
 @lru_cache(maxsize=2)
 def automaton_of(definition: str) -> TokenAutomaton:
-    """One automaton per worker process, whose word memory outlives a task."""
+    """One automaton per worker process; compiling it takes half a second."""
     return TokenAutomaton(definition)
 
 
@@ -185,6 +185,7 @@ class BpeCodec:
                     ids = pa.array([automaton.encode(t.as_py()) for t in texts], pa.list_(pa.int32()))
                     found = [*kept, ids, *([decode_lists(ids, labels)] if decoded else [])]
                     yield pa.RecordBatch.from_arrays(found, names)
+            automaton.words.clear()
 
         rows = df.select(*keep, F.col(text).alias("__text"))
         schema = StructType([*rows.schema.fields[:-1], StructField("ids", ArrayType(IntegerType())), *([StructField("decoded", StringType())] if decoded else [])])

@@ -10,6 +10,7 @@ reporting) from abuse.  A logistic regression turns the hits into a score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,7 +37,7 @@ QUOTE_MARKS = "\"“”„«»"
 REPORTING = frozenset("said says called quoted quote wrote writes reported alleged word term zitat sagte schrieb dit écrit dijo escribió".split())
 TOXIC_FROM = 0.3
 #: Words remembered before a task forgets them all.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 EDGES = ".,;:!?()[]{}'`*_~-–—…" + QUOTE_MARKS
 
 
@@ -142,9 +143,10 @@ class ToxicityModel:
         terms = self.terms
 
         @F.pandas_udf("array<int>")
-        def counted(texts: pd.Series) -> pd.Series:
-            lexicon = lexicon_of(tuple(terms))
-            return pd.Series([count_hits(t, lexicon) for t in texts])
+        def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            lexicon = Lexicon(terms)  # one per task, so what it remembers goes with the task
+            for texts in batches:
+                yield pd.Series([count_hits(t, lexicon) for t in texts])
 
         return counted(text)
 
@@ -156,17 +158,6 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-total))
 
 
-_LEXICONS: dict[tuple[str, ...], Lexicon] = {}
-
-
-def lexicon_of(terms: tuple[str, ...]) -> Lexicon:
-    """The lexicon of this worker process, whose memory outlives a task."""
-    if terms not in _LEXICONS:
-        _LEXICONS.clear()
-        _LEXICONS[terms] = Lexicon(list(terms))
-    return _LEXICONS[terms]
-
-
 def word_forms(word: str) -> Column:
     """The word itself and its stems, marked by ``*``."""
     return F.array_compact(F.array(word, *[F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS]))
