@@ -1,50 +1,68 @@
 """Removing passages that repeat, by windows of three consecutive lines.
 
-Every three consecutive lines that hold text form a window.  A window that
-occurs again anywhere keeps its first occurrence; the lines that later
-occurrences cover are removed, overlapping windows merged.
+Every three consecutive lines that hold text form a window.  Where one or two
+lines are long enough to be a passage alone, they form a window too: wrapped to
+a page they would fill three lines.  A window that occurs again anywhere keeps
+its first occurrence; the lines that later occurrences cover are removed,
+overlapping windows merged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
 WINDOW_LINES = 3
+#: Fewer lines than a window has make one if they hold more words than this.
+PASSAGE_WORDS = 50
 
 
-def repeated_lines(df: DataFrame, key: str, text: str, lines: int = WINDOW_LINES) -> DataFrame:
+def window_expression(lines: int, words: int) -> str:
+    """SQL for the windows in ``__lines`` (``i`` line number, ``h`` hash, ``n`` words), each with its hash and line numbers."""
+
+    def run(length: int) -> str:
+        part = [f"get(__lines, k + {j})" for j in range(length)]
+        return f"struct(xxhash64({', '.join(f'{x}.h' for x in part)}) AS window, array({', '.join(f'{x}.i' for x in part)}) AS span)"
+
+    def held(length: int) -> str:
+        return " + ".join(f"get(__lines, k + {j}).n" for j in range(length))
+
+    long = " ".join(f"WHEN {held(length)} > {words} THEN {run(length)}" for length in range(1, lines))
+    found = [f"if(k + {lines} <= size(__lines), {run(lines)}, NULL)"] + [f"CASE {long} END"] * (lines > 1)
+    return (f"if(size(__lines) > 0, filter(flatten(transform(sequence(0, size(__lines) - 1), k -> array({', '.join(found)}))),"
+            " w -> w IS NOT NULL), NULL)")
+
+
+def repeated_lines(df: DataFrame, key: str, text: str, lines: int = WINDOW_LINES, words: int = PASSAGE_WORDS) -> DataFrame:
     """Per document with repeated windows: ``__key`` and the line numbers (from 0) they cover.
 
     The first occurrence is the one with the smallest key, then line.  A window
     that overlaps its own first occurrence (a line repeated many times in a row)
     leaves the lines of that first occurrence alone.
     """
-    hashed = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), F.xxhash64(line).alias("h"), line.rlike(r"\S").alias("full")))
-    windows = F.expr(f"explode_outer(if(size(__lines) >= {lines}, transform(sequence(1, size(__lines) - {lines - 1}),"
-                     f" k -> struct(slice(__lines.i, k, {lines}) AS span, xxhash64(slice(__lines.h, k, {lines})) AS window)), NULL)) AS w")
-    occurs = (df.select(F.col(key).alias("__key"), F.filter(hashed, lambda x: x.full).alias("__lines"))
-              .select("__key", windows).where("w IS NOT NULL").select("__key", "w.window", "w.span"))
+    hashed = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), F.xxhash64(line).alias("h"), F.regexp_count(line, F.lit(r"\S+")).alias("n")))
+    occurs = (df.select(F.col(key).alias("__key"), F.filter(hashed, lambda x: x.n > 0).alias("__lines"))
+              .select("__key", F.expr(f"explode_outer({window_expression(lines, words)}) AS w")).where("w IS NOT NULL")
+              .select("__key", "w.window", "w.span"))
     first = occurs.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("__key", "span")).alias("first")).where("n > 1").drop("n")
     later = occurs.join(first, "window").where(F.struct("__key", "span") != F.col("first"))
     spared = F.when(F.col("first.__key") == F.col("__key"), F.array_except("span", "first.span")).otherwise(F.col("span"))
     return later.select("__key", F.explode(spared).alias("line")).groupBy("__key").agg(F.collect_set("line").alias("repeated"))
 
 
-def drop_repeated_lines(df: DataFrame, identity: list[str], text: str, lines: int = WINDOW_LINES) -> DataFrame:
+def drop_repeated_lines(df: DataFrame, identity: list[str], text: str, lines: int = WINDOW_LINES, words: int = PASSAGE_WORDS) -> DataFrame:
     """``df`` with later occurrences of repeated windows cut from ``text``, and ``removed_lines``.
 
     ``identity`` and the text identify a row.  Rows equal in both count as
-    one document and keep or lose the same lines.  Texts with fewer than
-    ``lines`` lines, empty texts and NULL are returned as they are.  A text
-    may end up empty; its row stays.
+    one document and keep or lose the same lines.  Texts without a window (fewer
+    than ``lines`` lines and at most ``words`` words), empty texts and NULL are
+    returned as they are.  A text may end up empty; its row stays.
     """
     name = F.struct(*identity, F.xxhash64(text).alias("__text_hash"))
     keyed = df.drop("removed_lines").withColumn("__key", name)
-    once = keyed.select("__key", text).where(F.instr(text, "\n") > 0)
-    found = repeated_lines(once, "__key", text, lines)
+    found = repeated_lines(keyed.select("__key", text), "__key", text, lines, words)
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeated", i))
     return (keyed.join(found, "__key", "left")
             .withColumn(text, F.when(F.col("repeated").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
@@ -52,6 +70,6 @@ def drop_repeated_lines(df: DataFrame, identity: list[str], text: str, lines: in
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that repeat an earlier three-line window."""
+    """All documents without the lines that repeat an earlier window."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, ["doc_id"], "text")

@@ -75,13 +75,19 @@ def test_shards_have_equal_counts_and_mixture(spark):
     assert interleave(made_up(spark).limit(0), "source", ["doc_id"]).count() == 0
 
 
-def without_repeats(docs: list[tuple], size: int = 3) -> dict:
-    """Plain version: documents in order of id; a window seen before marks its lines."""
+def without_repeats(docs: list[tuple], size: int = 3, words: int = 50) -> dict:
+    """Plain version: documents in order of id; a window seen before marks its lines.
+
+    From every line on, a window is three lines, and also the shortest run of fewer lines with over 50 words.
+    """
     seen, kept = {}, {}
     for key, text in sorted(docs):
         lines = text.split("\n")
         full = [i for i, line in enumerate(lines) if line.strip()]
         spans = [full[i:i + size] for i in range(len(full) - size + 1)]
+        for at in range(len(full)):
+            runs = [full[at:at + n] for n in range(1, size) if at + n <= len(full)]
+            spans += [run for run in runs if sum(len(lines[i].split()) for i in run) > words][:1]
         gone = set()
         for span in spans:
             first = seen.setdefault(tuple(lines[i] for i in span), (key, span))
@@ -103,6 +109,16 @@ def test_repeated_line_windows_go(spark):
     assert drop_repeated_lines(df.limit(0), ["doc_id"], "text").count() == 0
 
 
+def test_long_passages_on_one_or_two_lines_go(spark):
+    alone, half, other = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 51), ("h", 30), ("o", 50)))
+    docs = [(1, f"one\n{alone}\ntwo"), (2, f"three\n{alone}\nfour"), (3, alone), (4, f"{half}\n\n{half} more"), (5, f"five\n{half}\n{half} more\nsix"),
+            (6, other), (7, other), (8, f"{alone}\nseven\n{alone}"), (9, f"eight\n{other}\nnine"), (10, f"{half}\nten")]
+    rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"], "text").collect()
+    assert {r.doc_id: r.text for r in rows} == without_repeats(docs)
+    kept = {r.doc_id: r.text for r in rows}
+    assert kept[1] == docs[0][1] and kept[2] == "three\nfour" and kept[3] == "" and kept[5] == "five\nsix" and kept[7] == other
+
+
 def test_null_ids_keep_their_first_passage(spark):
     df = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc\nd")], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in drop_repeated_lines(df, ["doc_id"], "text").collect()} == {(None, "a\nb\nc"), (1, "d")}
