@@ -63,19 +63,21 @@ def positioned(counts: DataFrame) -> DataFrame:
     return counts.withColumn("pos", F.row_number().over(Window.orderBy("bucket_start")).cast("long"))
 
 
+def lag_products(series: DataFrame, nlags: int) -> DataFrame:
+    """``(lag, product)``: the sum of x_t * x_{t+lag} for lags 0..nlags from ``(pos, x)``; lags >= n are absent."""
+    ahead = series.select("x", "pos", F.explode(F.sequence(F.lit(0), F.lit(nlags))).alias("lag")).withColumn("pos", F.col("pos") + F.col("lag"))
+    return (ahead.join(series.select("pos", F.col("x").alias("later")), "pos")
+            .groupBy("lag").agg(F.sum(F.col("x") * F.col("later")).alias("product")))
+
+
 def acf(series: DataFrame, value: str = "logins", nlags: int = MAX_LAG) -> DataFrame:
     """Autocorrelation for lags 0..nlags from ``(pos, value)``; lags >= n are absent."""
     s = series.select("pos", F.col(value).cast("double").alias("x"))
-    stats = s.agg(F.avg("x").alias("m"), F.count(F.lit(1)).alias("n"))
-    c = s.crossJoin(F.broadcast(stats)).select("pos", (F.col("x") - F.col("m")).alias("d"), "n")
-    lags = c.select("pos", "d", "n", F.explode(F.sequence(F.lit(0), F.lit(nlags))).alias("lag"))
-    right = c.select(F.col("pos").alias("pos2"), F.col("d").alias("d2"))
-    prods = lags.join(right, F.col("pos2") == F.col("pos") + F.col("lag"))
-    num = prods.groupBy("lag").agg(F.sum(F.col("d") * F.col("d2")).alias("num"), F.max("n").alias("n"))
-    den = c.agg(F.sum(F.col("d") * F.col("d")).alias("den"))
-    return (num.crossJoin(F.broadcast(den))
-            .select(F.col("lag").cast("int"), (F.col("num") / F.col("den")).alias("acf"),
-                    (F.lit(1.96) / F.sqrt(F.col("n").cast("double"))).alias("band")))
+    stats = s.agg(F.avg("x").alias("m"), F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("v"))
+    centred = s.crossJoin(F.broadcast(stats)).select("pos", (F.col("x") - F.col("m")).alias("x"))
+    return lag_products(centred, nlags).crossJoin(F.broadcast(stats)).select(
+        F.col("lag").cast("int"), (F.col("product") / (F.col("n") * F.col("v"))).alias("acf"),
+        (F.lit(1.96) / F.sqrt(F.col("n").cast("double"))).alias("band"))
 
 
 def lag_gram_sums(series: DataFrame, value: str = "logins", nlags: int = MAX_LAG) -> tuple[np.ndarray, int]:
@@ -83,22 +85,27 @@ def lag_gram_sums(series: DataFrame, value: str = "logins", nlags: int = MAX_LAG
 
     Row t can serve every fit of order k <= t - 1, so rows are grouped by
     g = min(t - 1, nlags) and the fit of order k sums the groups g >= k.
-    Returns an array ``G[g, i, j]`` and n.
+    Returns an array ``G[g, i, j]`` and n.  Groups below ``nlags`` are single
+    rows.  The sums of the last one are the products per lag over the whole
+    series, less what its first and last ``nlags`` values add to them.
     """
     s = series.select("pos", F.col(value).cast("double").alias("x"))
-    w = Window.orderBy("pos")
-    vec = [F.lit(1.0), F.col("x")] + [F.coalesce(F.lag("x", j).over(w), F.lit(0.0)) for j in range(1, nlags + 1)]
-    dim = nlags + 2
-    rows = s.select(F.least(F.col("pos") - 1, F.lit(nlags)).alias("g"), *[v.alias(f"v{i}") for i, v in enumerate(vec)])
-    sums = [F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"s{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    collected = rows.groupBy("g").agg(*sums).collect()
-    gram = np.zeros((nlags + 1, dim, dim))
-    for r in collected:
-        for i in range(dim):
-            for j in range(i, dim):
-                v = r[f"s{i}_{j}"] or 0.0
-                gram[r["g"], i, j] = gram[r["g"], j, i] = v
-    n = int(sum(gram[g, 0, 0] for g in range(nlags + 1)))
+    n, total = s.agg(F.count(F.lit(1)), F.coalesce(F.sum("x"), F.lit(0.0))).first()
+    gram = np.zeros((nlags + 1, nlags + 2, nlags + 2))
+    x = {r.pos: r.x for r in s.where((F.col("pos") <= nlags) | (F.col("pos") > n - nlags)).collect()}
+    for t in range(1, min(n, nlags) + 1):
+        row = np.array([1.0, *(x.get(t - j, 0.0) if t > j else 0.0 for j in range(nlags + 1))])
+        gram[t - 1] = np.outer(row, row)
+    if n > nlags:
+        products = {r.lag: r["product"] for r in lag_products(s, nlags).collect()}
+        gram[nlags, 0, 0] = n - nlags
+        for i in range(nlags + 1):
+            outside = [*range(1, nlags - i + 1), *range(n - i + 1, n + 1)]
+            gram[nlags, 0, i + 1] = gram[nlags, i + 1, 0] = total - sum(x[t] for t in outside)
+            for j in range(i, nlags + 1):
+                # x_{t-i} * x_{t-j} is the product at lag j - i that ends at t - i.
+                ends = [t for t in outside if t > j - i]
+                gram[nlags, i + 1, j + 1] = gram[nlags, j + 1, i + 1] = products[j - i] - sum(x[t] * x[t - (j - i)] for t in ends)
     return gram, n
 
 

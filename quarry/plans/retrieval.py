@@ -1,25 +1,21 @@
 """Batch retrieval: exact cosine k-nearest neighbours, a passage index kept in sync,
 reranking and prompt assembly.
 
-Nearest neighbours are computed blockwise: vectors are grouped into blocks
-of at most ``block_size`` rows, every (query block, candidate block) pair is
-one task that multiplies the two small matrices with NumPy and keeps only
-the k best candidates per query, and a final grouped top-k merges the
-blocks.  Work is quadratic in the number of vectors, as exact search must
-be, but no pair is ever materialised as a row and no task holds more than
-two blocks.
-
-The passage index is a Parquet table ``(id, content_hash, embedding)``.  A
-sync compares content hashes with the source by a full outer join, embeds
-only new and changed passages, and writes the merged index as a new
-version folder (readers take the latest), so a failed sync leaves the
-previous version intact.
+Queries are cut into blocks of a bounded size.  A task holds one block, streams
+candidates past it in batches that NumPy multiplies, and keeps the k best of
+each query.  Work is quadratic in the number of vectors, as exact search must
+be, but no pair becomes a row and memory does not grow with the tables.
+
+The passage index is a folder of Parquet versions with rows ``(id,
+content_hash, embedding)``.  A sync compares content hashes with the source,
+embeds only new and changed passages, and writes just these and the removed ids
+as the next version.  The newest row of an id counts.  A version that was not
+finished is not read, so a failed sync leaves the index as it was.
 """
 
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pandas as pd
@@ -30,7 +26,8 @@ from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 K = 10
-BLOCK_SIZE = 2048
+#: Queries that a task holds at once, and candidates that it compares with them at once.
+BLOCK_SIZE, CANDIDATES_AT_ONCE = 4096, 1024
 EMBED_DIM = 256
 PROMPT_TEMPLATE = "Use only the context to answer.\n\nContext:\n{context}\n\nQuestion: {question}"
 
@@ -38,24 +35,58 @@ PROMPT_TEMPLATE = "Use only the context to answer.\n\nContext:\n{context}\n\nQue
 # ---- exact cosine k-nearest neighbours ---------------------------------------
 
 
-def _block_topk(k: int):
+class NearestSoFar:
+    """The k most similar candidates seen so far for each query of a block."""
+
+    def __init__(self, k: int):
+        self.k, self.ids, self.vectors, self.least = k, np.empty(0, np.int64), None, np.empty(0)
+        self.rows, self.found, self.similarity = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def ask(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.vectors = vectors if self.vectors is None else np.concatenate([self.vectors, vectors])
+        self.least = np.full(len(self.ids), -np.inf)
+
+    def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Candidates come after all queries."""
+        if self.vectors is None:
+            return
+        similarity = self.vectors @ vectors.T
+        similarity[self.ids[:, None] == ids] = -np.inf
+        bar = self.least if len(ids) <= self.k else np.maximum(self.least, np.partition(similarity, -self.k, axis=1)[:, -self.k])
+        row, column = np.nonzero((similarity >= bar[:, None]) & (similarity > -np.inf))
+        rows, found = np.concatenate([self.rows, row]), np.concatenate([self.found, ids[column]])
+        values = np.concatenate([self.similarity, similarity[row, column]])
+        order = np.lexsort((found, -values, rows))
+        rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        order = order[rank < self.k]
+        self.rows, self.found, self.similarity = rows[order], found[order], values[order]
+        full = rank[rank < self.k] == self.k - 1
+        self.least[self.rows[full]] = self.similarity[full]
+
+    def result(self) -> pd.DataFrame:
+        return pd.DataFrame({"query_id": self.ids[self.rows], "vec_id": self.found, "similarity": self.similarity})
+
+
+def _stream_nearest(k: int):
     def run(batches):
-        for pdf in batches:
-            out = []
-            for qids, qvec, cids, cvec in zip(pdf["q_ids"], pdf["q_vecs"], pdf["c_ids"], pdf["c_vecs"]):
-                q = np.stack(qvec).astype(np.float64)
-                c = np.stack(cvec).astype(np.float64)
-                qi, ci = np.asarray(qids), np.asarray(cids)
-                sims = (q / np.linalg.norm(q, axis=1, keepdims=True)) @ (c / np.linalg.norm(c, axis=1, keepdims=True)).T
-                sims[qi[:, None] == ci[None, :]] = -np.inf
-                kk = min(k, len(ci))
-                for r in range(len(qi)):
-                    row = sims[r]
-                    order = np.lexsort((ci, -row))[:kk]
-                    order = order[np.isfinite(row[order])]
-                    out.append(pd.DataFrame({"query_id": qi[r], "vec_id": ci[order], "similarity": row[order]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+        group, nearest = None, None
+        for batch in batches:
+            for key, part in batch.groupby(["block", "slice"], sort=False):
+                if key != group:
+                    if nearest is not None:
+                        yield nearest.result()
+                    group, nearest = key, NearestSoFar(k)
+                vectors = np.stack(part["v"]).astype(np.float64)
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                ids, offered = part["id"].to_numpy(), part["offered"].to_numpy()
+                if not offered.all():
+                    nearest.ask(ids[~offered], vectors[~offered])
+                ids, vectors = ids[offered], vectors[offered]
+                for at in range(0, len(ids), CANDIDATES_AT_ONCE):
+                    nearest.offer(ids[at:at + CANDIDATES_AT_ONCE], vectors[at:at + CANDIDATES_AT_ONCE])
+        if nearest is not None:
+            yield nearest.result()
     return run
 
 
@@ -64,28 +95,28 @@ def _valid(df: DataFrame, vec: str) -> DataFrame:
                      & (F.aggregate(vec, F.lit(0.0), lambda a, v: a + v.cast("double") * v.cast("double")) > 0))
 
 
-def _packed(df: DataFrame, key: str, vec: str, blocks: int) -> DataFrame:
-    tagged = df.select(F.col(key).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("v"),
-                       F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(blocks)).alias("blk"))
-    return tagged.groupBy("blk").agg(F.collect_list("id").alias("ids"), F.collect_list("v").alias("vecs"))
-
-
 def knn_between(queries: DataFrame, candidates: DataFrame, key: str, vec: str, k: int = K,
                 block_size: int = BLOCK_SIZE) -> DataFrame:
     """``(query_id, rank, vec_id, similarity)``: the k most cosine-similar candidates of each query,
     ties by smaller candidate id; a query is never its own candidate."""
     spark = queries.sparkSession
-    q, c = _valid(queries, vec).checkpoint(), _valid(candidates, vec).checkpoint()
-    nq, nc = q.count(), c.count()
-    if nq == 0 or nc == 0:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, similarity double")
-    bq, bc = max(1, math.ceil(nq / block_size)), max(1, math.ceil(nc / block_size))
-    qp = _packed(q, key, vec, bq).select(F.col("blk").alias("qb"), F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs"))
-    cp = _packed(c, key, vec, bc).select(F.col("blk").alias("cb"), F.col("ids").alias("c_ids"), F.col("vecs").alias("c_vecs"))
-    grid = spark.range(bq * bc).select((F.col("id") / bc).cast("long").alias("qb"), (F.col("id") % bc).alias("cb"))
-    pairs = grid.join(qp, "qb").join(cp, "cb").repartition(bq * bc)
-    partial = pairs.select("q_ids", "q_vecs", "c_ids", "c_vecs").mapInPandas(
-        _block_topk(k), "query_id bigint, vec_id bigint, similarity double")
+    q, c = (_valid(df, vec).select(F.col(key).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("v")).checkpoint()
+            for df in (queries, candidates))
+    blocks = max(1, math.ceil(q.count() / block_size))
+    # Few blocks leave tasks idle, so candidates are then cut into slices, but never into tiny ones.
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(1, min(math.ceil(tasks / blocks), math.ceil(c.count() / CANDIDATES_AT_ONCE)))
+
+    def numbered(count: int) -> F.Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
+    def every(count: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asked = q.select("id", "v", numbered(blocks).alias("block"), every(slices).alias("slice"), F.lit(False).alias("offered"))
+    offered = c.select("id", "v", every(blocks).alias("block"), numbered(slices).alias("slice"), F.lit(True).alias("offered"))
+    partial = (asked.unionByName(offered).repartition("block", "slice").sortWithinPartitions("block", "slice", "offered")
+               .mapInPandas(_stream_nearest(k), "query_id bigint, vec_id bigint, similarity double"))
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
     return (partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "similarity"))
@@ -127,27 +158,10 @@ def build_index(source: DataFrame, key: str, text: str) -> DataFrame:
     return embed_text(base, text).select("id", "content_hash", "embedding")
 
 
-def sync_index(previous: DataFrame, source: DataFrame, key: str, text: str) -> DataFrame:
-    """Merged index with a status per source row; ids absent from the source are dropped.
-
-    Only new and changed rows are embedded; unchanged rows keep their stored embedding.
-    """
-    src = source.select(F.col(key).cast("bigint").alias("id"), content_hash(F.col(text)).alias("h"), F.col(text).alias("_t"))
-    prev = previous.select("id", F.col("content_hash").alias("ph"),
-                           (F.col("embedding") if "embedding" in previous.columns
-                            else F.lit(None).cast("array<float>")).alias("pe"))
-    j = src.join(prev, "id", "left")
-    status = F.when(F.col("ph").isNull(), "new").when(F.col("ph") != F.col("h"), "changed").otherwise("unchanged")
-    j = j.withColumn("status", status)
-    kept = j.filter(F.col("status") == "unchanged").select("id", F.col("h").alias("content_hash"), "status",
-                                                           F.col("pe").alias("embedding"))
-    fresh = embed_text(j.filter(F.col("status") != "unchanged"), "_t").select(
-        "id", F.col("h").alias("content_hash"), "status", "embedding")
-    return kept.unionByName(fresh)
-
-
 class PassageIndex:
-    """A versioned Parquet index folder: ``<root>/v=<n>/``; the largest n is current."""
+    """An index folder of versions ``<root>/v=<n>/``, each holding the rows that it added, changed or removed."""
+
+    SCHEMA = "id bigint, content_hash string, embedding array<float>, status string, v int"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -160,15 +174,37 @@ class PassageIndex:
         return sorted(int(status.getPath().getParent().getName()[2:]) for status in found)
 
     def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(os.path.join(self.root, f"v={v[-1]}")) if v else None
-
-    def write(self, df: DataFrame) -> DataFrame:
-        v = (self.versions() or [0])[-1] + 1
-        path = os.path.join(self.root, f"v={v}")
-        df.write.mode("overwrite").parquet(path)
+        """The newest row of every id that has not been removed, with the version ``v`` that wrote it."""
+        paths = [f"{self.root}/v={v}" for v in self.versions()]
+        if not paths:
+            return None
+        rows = self.spark.read.schema(self.SCHEMA).option("basePath", self.root).parquet(*paths)
+        newest = rows.groupBy("id").agg(F.max(F.struct("v", "content_hash", "embedding", "status")).alias("row"))
+        return newest.select("id", "row.*").where("content_hash IS NOT NULL")
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Adds ``rows`` as the next version and returns them as written."""
+        path = f"{self.root}/v={(self.versions() or [0])[-1] + 1}"
+        rows.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def sync(self, source: DataFrame, key: str, text: str) -> DataFrame:
+        """Merges ``source`` into the index and returns it with each row's status: new, changed or unchanged.
+
+        Only rows that are new or changed are embedded and written, and ids that
+        the source no longer has are marked as removed.
+        """
+        passages = source.select(F.col(key).cast("bigint").alias("id"), content_hash(F.col(text)).alias("content_hash"), F.col(text).alias("_text"))
+        known = self.current()
+        known = passages.select("id", F.col("content_hash").alias("_before")).limit(0) if known is None else known.select(
+            "id", F.col("content_hash").alias("_before"))
+        status = F.when(F.col("_before").isNull(), "new").when(F.col("content_hash").isNull(), "removed").otherwise("changed")
+        differing = passages.join(known, "id", "full").where(~F.col("content_hash").eqNullSafe(F.col("_before"))).withColumn("status", status)
+        embedded = embed_text(differing, "_text").withColumn("embedding", F.when(F.col("status") != "removed", F.col("embedding")))
+        self.write(embedded.select("id", "content_hash", "embedding", "status"))
+        written = self.versions()[-1]
+        return self.current().withColumn("status", F.when(F.col("v") == written, F.col("status")).otherwise("unchanged")).drop("v")
+
 
 # ---- reranking and prompts ----------------------------------------------------
 
