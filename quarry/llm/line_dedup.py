@@ -1,10 +1,15 @@
-"""Removing passages that repeat, by windows of three consecutive lines.
-
-Every three consecutive lines that hold text form a window.  Where one or two
-lines are long enough to be a passage alone, they form a window too: wrapped to
-a page they would fill three lines.  A window that occurs again anywhere keeps
-its first occurrence; the lines that later occurrences cover are removed,
-overlapping windows merged.
+"""Removing passages that repeat: three consecutive lines, or any run of over 50 words.
+
+Every three consecutive lines that hold text form a window, and so does every run
+of 51 words, wherever in a line it begins.  A window that occurs again anywhere
+keeps its first occurrence; the words that later occurrences cover are removed,
+overlapping windows merged.  Lines and runs are compared word by word.
+
+Hashing every run of a corpus would multiply it.  Words chosen by their own hash
+(and, far from any of these, all words) are therefore looked up first, each with a
+few neighbours.  The choice depends only on words near by, and every run holds
+at least one chosen word with its neighbours, so only runs around chosen words
+that occur again can repeat.
 """
 
 from __future__ import annotations
@@ -15,61 +20,113 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 WINDOW_LINES = 3
-#: Fewer lines than a window has make one if they hold more words than this.
+#: A run of more words than this is a passage, however many lines it takes.
 PASSAGE_WORDS = 50
+#: One in so many words is looked up.
+CHOSEN_WORDS = 10
 
 
-def window_expression(lines: int, words: int) -> str:
-    """SQL for the windows in ``__lines`` (``i`` line number, ``h`` hash, ``n`` words), each with its hash and line numbers."""
-
-    def run(length: int) -> str:
-        part = [f"get(__lines, k + {j})" for j in range(length)]
-        return f"struct(xxhash64({', '.join(f'{x}.h' for x in part)}) AS window, array({', '.join(f'{x}.i' for x in part)}) AS span)"
-
-    def held(length: int) -> str:
-        return " + ".join(f"get(__lines, k + {j}).n" for j in range(length))
-
-    long = " ".join(f"WHEN {held(length)} > {words} THEN {run(length)}" for length in range(1, lines))
-    found = [f"if(k + {lines} <= size(__lines), {run(lines)}, NULL)"] + [f"CASE {long} END"] * (lines > 1)
-    return (f"if(size(__lines) > 0, filter(flatten(transform(sequence(0, size(__lines) - 1), k -> array({', '.join(found)}))),"
-            " w -> w IS NOT NULL), NULL)")
+def later_windows(occurs: DataFrame) -> DataFrame:
+    """``__key``, ``start`` and ``end`` of what later occurrences cover; ``occurs`` has ``__key``, ``at``, ``window`` and ``size``.
 
-
-def repeated_lines(df: DataFrame, key: str, text: str, lines: int = WINDOW_LINES, words: int = PASSAGE_WORDS) -> DataFrame:
-    """Per document with repeated windows: ``__key`` and the line numbers (from 0) they cover.
-
-    The first occurrence is the one with the smallest key, then line.  A window
-    that overlaps its own first occurrence (a line repeated many times in a row)
-    leaves the lines of that first occurrence alone.
+    The first occurrence is the one with the smallest key, then position.  A window
+    that overlaps its own first occurrence leaves that one's part alone.
+    """
+    first = occurs.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("__key", "at")).alias("first")).where("n > 1").drop("n")
+    later = occurs.join(first, "window").where(F.struct("__key", "at") != F.col("first"))
+    spared = F.when(F.col("first.__key") == F.col("__key"), F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
+    return later.select("__key", spared.alias("start"), (F.col("at") + F.col("size")).alias("end"))
+
+
+def repeated_lines(df: DataFrame, text: str, lines: int = WINDOW_LINES) -> DataFrame:
+    """Later windows of ``lines`` lines, in numbers of lines that hold text (from 0)."""
+    hashed = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(F.filter(F.split(x, r"\s+"), lambda w: w != "")))
+    windows = (f"if(size(__lines) >= {lines}, transform(sequence(0, size(__lines) - {lines}),"
+               f" i -> struct(i AS at, xxhash64(slice(__lines, i + 1, {lines})) AS window)), NULL)")
+    occurs = df.select("__key", hashed.alias("__lines")).select("__key", F.expr(f"explode_outer({windows}) AS w")).where("w IS NOT NULL")
+    return later_windows(occurs.select("__key", "w.*", F.lit(lines).alias("size")))
+
+
+def repeated_runs(df: DataFrame, text: str, words: int = PASSAGE_WORDS) -> DataFrame:
+    """Later runs of ``words + 1`` words, in numbers of words (from 0)."""
+    beside, size = words // 10, words + 1
+    apart = words // 2 - beside
+
+    def split(rows: DataFrame) -> DataFrame:
+        """``__words``, and in ``__marks`` which of them are chosen by their hash, if they have enough neighbours."""
+        held = rows.withColumn("__words", F.filter(F.split(text, r"\s+"), lambda w: w != "")).drop(text)
+        return held.withColumn("__marks", F.expr(f"filter(transform(__words, (w, i) -> if(xxhash64(w) % {CHOSEN_WORDS} = 0, i, NULL)), i -> i IS NOT NULL)"))
+
+    between = f"if(get(__ends, j + 1) - a > {2 * apart + 1}, sequence(a + {apart + 1}, get(__ends, j + 1) - {apart + 1}), array())"
+    chosen = f"filter(flatten(transform(__ends, (a, j) -> concat(array(a), {between}))), i -> i >= {beside} AND i + {beside} < size(__words))"
+    looked_up = (split(df).withColumn("__ends", F.expr("concat(array(-1), __marks, array(size(__words)))"))
+                 .select(F.xxhash64("__key").alias("__doc"), F.expr(f"explode_outer(if(size(__words) >= {size}, transform({chosen}, i -> struct(i AS at,"
+                                                                    f" xxhash64(slice(__words, i - {beside - 1}, {2 * beside + 1})) AS near)), NULL)) AS c"))
+                 .where("c IS NOT NULL").select("__doc", "c.*"))
+    again = looked_up.groupBy("near").count().where("count > 1").select("near")
+    around = looked_up.join(again, "near", "left_semi").groupBy("__doc").agg(F.collect_set("at").alias("__again")).checkpoint()
+    # A run that repeats holds no chosen word that does not: runs lie between two such words, or reach into their neighbours at most.
+    single = f"array_except(filter(__marks, i -> i >= {beside} AND i + {beside} < size(__words)), __again)"
+    begin, end = f"greatest(0, a - {beside - 1})", f"least(size(__words), get(__single, j + 1) + {beside}) - {size}"
+    starts = f"flatten(transform(__single, (a, j) -> if({begin} <= {end}, sequence({begin}, {end}), array())))"
+    occurs = (split(df.withColumn("__doc", F.xxhash64("__key")).join(around, "__doc"))
+              .withColumn("__single", F.expr(f"concat(array(-1), {single}, array(size(__words)))"))
+              .select("__key", F.expr(f"explode_outer(transform({starts}, i -> struct(i AS at, xxhash64(slice(__words, i + 1, {size})) AS window))) AS w"))
+              .where("w IS NOT NULL"))
+    return later_windows(occurs.select("__key", "w.*", F.lit(size).alias("size")))
+
+
+def merged(found: DataFrame, name: str) -> DataFrame:
+    """Per ``__key`` the parts that ``found`` covers, as an array of ``start`` and ``end`` in order."""
+    ends = found.groupBy("__key").agg(F.sort_array(F.collect_list("start")).alias("s"), F.sort_array(F.collect_list("end")).alias("e"))
+    return ends.select("__key", F.expr(union_of("s", "e")).alias(name))
+
+
+def union_of(starts: str, ends: str) -> str:
+    """SQL for the union of ranges from their sorted starts and sorted ends: it has a gap where as many have ended as have begun."""
+    return (f"CAST(arrays_zip(filter({starts}, (x, i) -> i = 0 OR get({ends}, i - 1) < x),"
+            f" filter({ends}, (x, i) -> i = size({ends}) - 1 OR get({starts}, i + 1) > x)) AS array<struct<start: int, end: int>>)")
+
+
+def without_parts(text: str) -> str:
+    """SQL for ``text`` without the word ranges ``__cut``; ``__pieces`` are its words, each with the white space after it.
+
+    Of the white space on both sides of a cut, that before it stays if it ends a line, else that after it.
     """
-    hashed = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), F.xxhash64(line).alias("h"), F.regexp_count(line, F.lit(r"\S+")).alias("n")))
-    occurs = (df.select(F.col(key).alias("__key"), F.filter(hashed, lambda x: x.n > 0).alias("__lines"))
-              .select("__key", F.expr(f"explode_outer({window_expression(lines, words)}) AS w")).where("w IS NOT NULL")
-              .select("__key", "w.window", "w.span"))
-    first = occurs.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("__key", "span")).alias("first")).where("n > 1").drop("n")
-    later = occurs.join(first, "window").where(F.struct("__key", "span") != F.col("first"))
-    spared = F.when(F.col("first.__key") == F.col("__key"), F.array_except("span", "first.span")).otherwise(F.col("span"))
-    return later.select("__key", F.explode(spared).alias("line")).groupBy("__key").agg(F.collect_set("line").alias("repeated"))
+    before = "array_join(slice(__pieces, coalesce(get(__cut, j - 1).end, 0) + 1, c.start - coalesce(get(__cut, j - 1).end, 0)), '')"
+    kept = (f"CASE WHEN c.start = 0 THEN '' WHEN c.end < size(__pieces) AND contains(get(__pieces, c.start - 1), '\\n') THEN {before}"
+            f" ELSE concat(regexp_replace({before}, '\\\\s+$', ''), regexp_extract(get(__pieces, c.end - 1), '\\\\s*$', 0)) END")
+    rest = "array_join(slice(__pieces, element_at(__cut, -1).end + 1, size(__pieces)), '')"
+    return f"concat(regexp_extract({text}, '^\\\\s*', 0), array_join(transform(__cut, (c, j) -> {kept}), ''), {rest})"
 
 
 def drop_repeated_lines(df: DataFrame, identity: list[str], text: str, lines: int = WINDOW_LINES, words: int = PASSAGE_WORDS) -> DataFrame:
     """``df`` with later occurrences of repeated windows cut from ``text``, and ``removed_lines``.
 
     ``identity`` and the text identify a row.  Rows equal in both count as
-    one document and keep or lose the same lines.  Texts without a window (fewer
-    than ``lines`` lines and at most ``words`` words), empty texts and NULL are
-    returned as they are.  A text may end up empty; its row stays.
+    one document and keep or lose the same words.  Texts without a repeated window,
+    empty texts and NULL are returned as they are.  A text may end up empty; its row
+    stays.  ``removed_lines`` counts the lines that are gone as a whole.
     """
     name = F.struct(*identity, F.xxhash64(text).alias("__text_hash"))
     keyed = df.drop("removed_lines").withColumn("__key", name)
-    found = repeated_lines(keyed.select("__key", text), "__key", text, lines, words)
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("repeated", i))
-    return (keyed.join(found, "__key", "left")
-            .withColumn(text, F.when(F.col("repeated").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed_lines", F.coalesce(F.size("repeated"), F.lit(0))).drop("__key", "repeated"))
+    read = keyed.select("__key", text)
+    found = (keyed.join(merged(repeated_lines(read, text, lines), "__lines"), "__key", "left")
+             .join(merged(repeated_runs(read, text, words), "__runs"), "__key", "left"))
+    cut = F.coalesce("__lines", "__runs").isNotNull()
+    pieces = found.withColumn("__pieces", F.when(cut, F.split(F.regexp_replace(text, r"^\s+", ""), r"(?<=\s)(?=\S)")))
+    begun = pieces.withColumn("__begun", F.expr("concat(array(0), filter(transform(__pieces, (p, i) -> if(contains(p, '\\n'), i + 1, NULL)), i -> i IS NOT NULL))"))
+    parts = begun.withColumn("__parts", F.expr("concat(coalesce(__runs, array()), coalesce(transform(__lines, x -> struct(get(__begun, x.start) AS start,"
+                                               " coalesce(get(__begun, x.end), size(__pieces)) AS end)), array()))"))
+    ends = parts.withColumns({"__s": F.sort_array("__parts.start"), "__e": F.sort_array("__parts.end")})
+    left = ends.withColumn("__cut", F.when(cut, F.expr(union_of("__s", "__e")))).withColumn("__left", F.when(cut, F.expr(without_parts(f"`{text}`"))))
+    full = r"\S[^\n]*"
+    gone = F.regexp_count(text, F.lit(full)) - F.regexp_count("__left", F.lit(full))
+    return (left.withColumn("removed_lines", F.when(cut, gone).otherwise(0)).withColumn(text, F.when(cut, F.col("__left")).otherwise(F.col(text)))
+            .select(*keyed.drop("__key").columns, "removed_lines"))
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that repeat an earlier window."""
+    """All documents without the passages that repeat an earlier one."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, ["doc_id"], "text")

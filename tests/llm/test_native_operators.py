@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -119,6 +120,37 @@ def test_long_passages_on_one_or_two_lines_go(spark):
     assert kept[1] == docs[0][1] and kept[2] == "three\nfour" and kept[3] == "" and kept[5] == "five\nsix" and kept[7] == other
 
 
+def test_passages_within_longer_lines_go(spark):
+    """Made-up words: runs of 40 to 70 words that several texts share, at any place in their lines, against all runs of 51 words."""
+    rng = random.Random(4)
+    shared = [[rng.choice("abcdefgh") + str(rng.randrange(90)) for _ in range(n)] for n in (40, 50, 51, 52, 60, 70)] + [["same"] * 60]
+    docs = []
+    for i in range(120):
+        words = [f"own{i}x{j}" for j in range(rng.randrange(5, 60))]
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(words) + 1)
+            words[at:at] = rng.choice(shared)
+        docs.append((i, " ".join(words)))
+    seen, expected = {}, {}
+    for i, text in docs:
+        words, gone = text.split(), set()
+        for at in range(len(words) - 50):
+            doc, first = seen.setdefault(tuple(words[at:at + 51]), (i, at))
+            if (doc, first) != (i, at):
+                gone |= set(range(max(at, first + 51) if doc == i else at, at + 51))
+        expected[i] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"], "text").collect()
+    assert {r.doc_id: r.text for r in rows} == expected and sum(expected[i] != text for i, text in docs) > 20
+
+
+def test_white_space_around_a_removed_passage(spark):
+    passage = " ".join(f"p{i}" for i in range(51))
+    docs = [(1, passage), (2, f"  a {passage} b\n\nc  \n"), (3, f"d\n{passage} e"), (4, f"f {passage}\ng"), (5, f"h\n\n{passage}\n")]
+    rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"], "text").collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in rows} == {
+        1: (passage, 0), 2: ("  a b\n\nc  \n", 0), 3: ("d\ne", 0), 4: ("f\ng", 0), 5: ("h\n", 1)}
+
+
 def test_null_ids_keep_their_first_passage(spark):
     df = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc\nd")], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in drop_repeated_lines(df, ["doc_id"], "text").collect()} == {(None, "a\nb\nc"), (1, "d")}
