@@ -10,7 +10,7 @@ reporting) from abuse.  A logistic regression turns the hits into a score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,8 +27,8 @@ LEXICON_TERMS = 3_000
 #: Evidence (log-likelihood ratio) that a term needs for the lexicon.
 MIN_EVIDENCE = 18.0
 STEM_LENGTHS = (4, 5, 6, 7)
-#: Words shorter than this must match exactly.
-MIN_FUZZY_LENGTH = 7
+#: Shorter words, and shorter stems, must match exactly; one edit of a short stem would meet too many words.
+MIN_FUZZY_LENGTH, MIN_FUZZY_STEM = 4, 7
 #: Weights of the log hit counts before any label is seen: misspelled terms count like exact ones, quoted ones little.
 PRIOR_WEIGHTS = (0.0, 8.0, 8.0, 1.0, 1.0)
 #: Words looked at on each side of a hit.
@@ -44,28 +44,32 @@ EDGES = ".,;:!?()[]{}'`*_~-–—…" + QUOTE_MARKS
 class Lexicon(dict):
     """Maps a word to 0 (no term), 1 (a term) or 2 (within one edit of a term); answers are remembered.
 
-    ``terms`` ending in ``*`` are stems.  Terms of fewer than ``MIN_FUZZY_LENGTH``
-    letters match exactly only.
+    ``terms`` ending in ``*`` are stems.  Words of fewer than ``MIN_FUZZY_LENGTH``
+    letters and stems of fewer than ``MIN_FUZZY_STEM`` match exactly only.  Words in
+    ``ordinary`` are no misspellings.
     """
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], ordinary: Iterable[str] = ()):
         super().__init__()
-        #: Trie nodes: children by letter, whether a word or stem ends here (1, 2), whether a term long enough for edits comes by, letters so far.
+        self.ordinary = frozenset(ordinary)
+        #: Trie nodes: children by letter, whether a word or stem ends here (1, 2), the same for those long enough for edits, whether one of these comes by.
         self.children: list[dict[str, int]] = [{}]
-        self.ends, self.fuzzy, self.depth = [0], [False], [0]
+        self.ends, self.near_ends, self.fuzzy = [0], [0], [False]
         for term in terms:
-            node, word = 0, term.rstrip("*")
+            node, word, end = 0, term.rstrip("*"), 2 if term.endswith("*") else 1
+            long = len(word) >= (MIN_FUZZY_STEM if end == 2 else MIN_FUZZY_LENGTH)
             for letter in word:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.ends.append(0)
+                    self.near_ends.append(0)
                     self.fuzzy.append(False)
-                    self.depth.append(self.depth[node] + 1)
-                self.fuzzy[node] |= len(word) >= MIN_FUZZY_LENGTH
+                self.fuzzy[node] |= long
                 node = self.children[node][letter]
-            self.fuzzy[node] |= len(word) >= MIN_FUZZY_LENGTH
-            self.ends[node] = max(self.ends[node], 2 if term.endswith("*") else 1)
+            self.fuzzy[node] |= long
+            self.ends[node] = max(self.ends[node], end)
+            self.near_ends[node] = max(self.near_ends[node], end * long)
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -82,7 +86,7 @@ class Lexicon(dict):
             self.states[key] = len(self.members)
             self.members.append(key)
             self.steps.append({})
-            ended = [(self.ends[node], 1 + edits) for node, edits in key if self.ends[node] and (not edits or self.depth[node] >= MIN_FUZZY_LENGTH)]
+            ended = [(end, 1 + edits) for node, edits in key if (end := (self.near_ends if edits else self.ends)[node])]
             self.whole.append(min((verdict for _, verdict in ended), default=3))
             self.stems.append(min((verdict for end, verdict in ended if end == 2), default=3))
         return self.states[key]
@@ -99,8 +103,8 @@ class Lexicon(dict):
         return to
 
     def __missing__(self, raw: str) -> int:
-        state, best = self.start, 3
-        for letter in raw.strip(EDGES):
+        state, best, word = self.start, 3, raw.strip(EDGES)
+        for letter in word:
             to = self.steps[state].get(letter)
             state = self.step(state, letter) if to is None else to
             if state < 0:
@@ -110,7 +114,7 @@ class Lexicon(dict):
                 break
         else:
             best = min(best, self.whole[state])
-        self[raw] = verdict = best % 3
+        self[raw] = verdict = 0 if best == 2 and word in self.ordinary else best % 3
         return verdict
 
 
@@ -133,18 +137,19 @@ def count_hits(text: str | None, lexicon: Lexicon) -> tuple[int, int, int, int]:
 
 @dataclass
 class ToxicityModel:
-    """A lexicon and the weights of its hits."""
+    """A lexicon, ordinary words that look like misspelled terms, and the weights of the hits."""
 
     terms: list[str]
+    ordinary: list[str] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(5))
 
     def hits(self, text: str | Column) -> Column:
         """``array<int>`` of the four hit counts of a text."""
-        terms = self.terms
+        terms, ordinary = self.terms, self.ordinary
 
         @F.pandas_udf("array<int>")
         def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            lexicon = Lexicon(terms)  # one per task, so what it remembers goes with the task
+            lexicon = Lexicon(terms, ordinary)  # one per task, so what it remembers goes with the task
             for texts in batches:
                 yield pd.Series([count_hits(t, lexicon) for t in texts])
 
@@ -163,15 +168,34 @@ def word_forms(word: str) -> Column:
     return F.array_compact(F.array(word, *[F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS]))
 
 
+def held_words(labelled: DataFrame) -> DataFrame:
+    """``toxic``, ``doc`` and ``word``, once for every word of three letters or more that a text holds."""
+    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(EDGES))))
+    return (labelled.select("toxic", F.xxhash64("text").alias("doc"), words.alias("words")).select("toxic", "doc", F.explode("words").alias("word"))
+            .where(F.length("word") >= 3))
+
+
+def ordinary_words(labelled: DataFrame, terms: list[str]) -> list[str]:
+    """Words within one edit of a term that more clean than toxic texts hold."""
+
+    @F.pandas_udf("boolean")
+    def near(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        lexicon = Lexicon(terms)
+        for words in batches:
+            yield words.map(lexicon.__missing__) == 2
+            lexicon.clear()
+
+    clean = held_words(labelled).groupBy("word").agg(F.avg("toxic").alias("share")).where("share < 0.5").select("word")
+    return sorted(r.word for r in clean.where(near("word")).collect())
+
+
 def learn_terms(labelled: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
     """Words and stems that toxic texts hold far more often than others; ``labelled`` has ``text`` and ``toxic``.
 
     A term joins the lexicon only if it explains a toxic text that no stronger
     term does.  Chance words that copies of a toxic text share stay out.
     """
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(EDGES))))
-    held = (labelled.select("toxic", F.xxhash64("text").alias("doc"), words.alias("words")).select("toxic", "doc", F.explode("words").alias("word"))
-            .where(F.length("word") >= 3))
+    held = held_words(labelled)
     totals = labelled.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).first()
     if not totals.texts or not totals.toxic or totals.toxic == totals.texts:
         return []
@@ -227,6 +251,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     if not model.terms:
         model.weights[0] = np.log(0.01 / 0.99)
         return model
+    model.ordinary = ordinary_words(sample, model.terms)
     seen = sample.select("toxic", model.hits("text").alias("hits")).groupBy("hits", "toxic").count().collect()
     model.weights = fit_weights(np.array([r.hits for r in seen], float), np.array([r.toxic for r in seen], float), np.array([r["count"] for r in seen], float))
     return model

@@ -166,6 +166,27 @@ def test_toxicity_is_learned_and_held_out(spark):
     assert isinstance(train(df, df.limit(0)), ToxicityModel)
 
 
+def labelled_texts(spark, insults: list[str], ordinary: str = "w0"):
+    """Made-up labels: every sixth text holds an insult and is toxic; every third other text holds the ordinary word."""
+    rng, rows = random.Random(3), []
+    for i in range(900):
+        words = rng.choices([f"w{j}" for j in range(300)], k=30)
+        words[rng.randrange(30)] = rng.choice(insults) if i % 6 == 0 else ordinary if i % 3 == 0 else "w1"
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+
+def scores(spark, model: ToxicityModel, words: list[str]) -> dict:
+    df = spark.createDataFrame([(w, f"w1 w2 {w} w3") for w in words], "word string, text string").select("word", model.hits("text").alias("hits"))
+    return {r.word: r.score for r in df.select("word", model.score(df.hits).alias("score")).collect()}
+
+
+def test_short_terms_are_found_misspelled(spark):
+    df = labelled_texts(spark, ["idiot", "moron", "scum"], "oron")
+    found = scores(spark, train(df, df), ["idot", "idiiot", "morom", "scun", "oron", "w4"])
+    assert {w for w, score in found.items() if score >= 0.3} == {"idot", "idiiot", "morom", "scun"}
+
+
 def test_text_counts_against_plain_definitions():
     rng = random.Random(4)
     for text in [*(t or "" for t in ODD_TEXTS[:9]), *(" ".join(rng.choices(["a", "b", "c#", "d\n", "\n"], k=rng.randrange(40))) for _ in range(300))]:
