@@ -193,7 +193,8 @@ def learn_terms(labelled: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
     """Words and stems that toxic texts hold far more often than others; ``labelled`` has ``text`` and ``toxic``.
 
     A term joins the lexicon only if it explains a toxic text that no stronger
-    term does.  Chance words that copies of a toxic text share stay out.
+    term does.  Chance words that copies of a toxic text share stay out.  The
+    words behind a stem follow, so that their misspellings are found too.
     """
     held = held_words(labelled)
     totals = labelled.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).first()
@@ -220,7 +221,10 @@ def learn_terms(labelled: DataFrame, limit: int = LEXICON_TERMS) -> list[str]:
         if not docs <= seen:
             kept.append(term)
             seen |= docs
-    return kept
+    stems = labelled.sparkSession.createDataFrame([(t,) for t in kept if t.endswith("*")], "term string")
+    whole = (held.groupBy("word").agg(F.avg("toxic").alias("share")).where("share >= 0.7").select("word", F.explode(word_forms("word")).alias("term"))
+             .join(F.broadcast(stems), "term").select("word").distinct().collect())
+    return kept + sorted({r.word for r in whole} - set(kept))
 
 
 def fit_weights(hits: np.ndarray, toxic: np.ndarray, rows: np.ndarray, ridge: float = 1.0, steps: int = 50) -> np.ndarray:

@@ -187,6 +187,12 @@ def test_short_terms_are_found_misspelled(spark):
     assert {w for w, score in found.items() if score >= 0.3} == {"idot", "idiiot", "morom", "scun"}
 
 
+def test_terms_with_several_forms_are_found_misspelled(spark):
+    df = labelled_texts(spark, ["blockhead", "blockheads", "blockheaded"])
+    found = scores(spark, train(df, df), ["blokhead", "lbockheads", "blockhead", "bleak"])
+    assert {w for w, score in found.items() if score >= 0.3} == {"blokhead", "blockhead"}
+
+
 def test_text_counts_against_plain_definitions():
     rng = random.Random(4)
     for text in [*(t or "" for t in ODD_TEXTS[:9]), *(" ".join(rng.choices(["a", "b", "c#", "d\n", "\n"], k=rng.randrange(40))) for _ in range(300))]:
