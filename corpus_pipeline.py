@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from quarry.llm.bpe import BpeCodec
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.mixing import mix_sources, prose_weight, word_count
-from quarry.llm.running import null_safe_key
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.toxicity import TOXIC_FROM, held_out, train
 from quarry.session import ensure_checkpoint_dir
@@ -35,10 +34,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates the document with the smallest id."""
-    found = near_duplicates(docs, "doc_id", "text")
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(null_safe_key("doc_id").alias("__id"))
-    return docs.withColumn("__id", null_safe_key("doc_id")).join(first, "__id", "left_semi").dropDuplicates(["__id"]).select(docs.columns)
+    """Of every group of near duplicates the document with the smallest id; NULL comes last, and a hash of the row decides between equal ids."""
+    named = docs.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash")))
+    first = near_duplicates(named, "__row", "text").where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return named.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_run_on_tables_and_empty_table(spark, small_tables):
     empty = spark.read.parquet(f"{small_tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, small_tables).count() == 0
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    """Made-up texts: some without an id, some under one id, and near copies."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (1, text("d")), (3, text("e")), (2, text("e")), (None, text("e"))]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", None), ("b", None), ("c", 1), ("d", 1), ("e", 2)]
