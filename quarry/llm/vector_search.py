@@ -85,14 +85,14 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding``; a vector is no candidate for
     the query of its own id.  Rows with a NULL id or vector, a zero vector, or
-    a NULL or non-finite component take no part.  All vectors have the length
-    of the queries' first; others take no part either.
+    a NULL or non-finite component take no part.  The length that
+    most queries have counts; vectors of another take no part either.
     """
     usable = ("embedding IS NOT NULL AND vec_id IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
               " AND exists(embedding, x -> x <> 0)")
     queries, vectors = (df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable) for df in (queries, vectors))
     result = "query_id long, vec_id long, score double"
-    width = queries.select(F.size("embedding")).first()
+    width = queries.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
     if width is None:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     queries, vectors = (df.where(F.size("embedding") == width[0]) for df in (queries, vectors))

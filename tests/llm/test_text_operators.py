@@ -245,3 +245,10 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert hits / (150 * 20) >= 0.9 and set(got) == set(range(0, 3000, 20))
     assert got[200] == [i for i in range(100, 121) if i != 200][:20]
     assert nearest(df.limit(0), df, 20).count() == 0
+
+
+def test_one_short_vector_drops_no_others(spark):
+    """Made-up vectors, the first of them cut short."""
+    rows = [(0, [1.0])] + [(i, [1.0, float(i)]) for i in range(1, 6)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert {r.query_id for r in nearest(df, df, 2).collect()} == {1, 2, 3, 4, 5}
