@@ -5,7 +5,8 @@ every n, so each occurrence lies whole in one window.  Window and notice meet
 in band j if they share the smallest shingle hash under the j-th order.  With
 four fifths of a notice in a window their similarity is at least 0.36; 24
 bands of one row then meet with probability 1 - 0.64 ** 24, over 0.9999.
-What meets is verified by the exact share of the notice's shingles.
+What meets is verified by the exact share of the notice's shingles.  Versions of a
+license share most of theirs: one is dropped if another explains all its shingles and more.
 """
 
 from __future__ import annotations
@@ -28,6 +29,27 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software")'),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 SHINGLE_WORDS = 5
 BANDS = 24
@@ -85,10 +107,15 @@ def scan_notices(df: DataFrame, identity: list[str], text: str, notices: DataFra
             .where("w IS NOT NULL").select("doc", "w.*"))
     signed = held.withColumn("m", F.explode_outer(band_minima("part", bands))).select("*", "m.band", "m.first").drop("m")
     retrieved = signed.join(F.broadcast(known), ["length", "band", "first"])
-    share = F.size(F.array_intersect("part", "shingles")) / F.size("shingles")
-    return (retrieved.select("doc", "license", share.alias("containment"), "start").where(F.col("containment") >= min_containment)
-            .groupBy("doc", "license").agg(F.max(F.struct("containment", -F.col("start"))).alias("best"))
-            .select("doc.*", "license", "best.containment", (-F.col("best.col2")).alias("first_word")))
+    shared = F.array_sort(F.array_intersect("part", "shingles"))
+    found = (retrieved.select("doc", "license", "start", shared.alias("shared"), F.size("shingles").alias("of"))
+             .withColumn("containment", F.size("shared") / F.col("of")).where(F.col("containment") >= min_containment)
+             .groupBy("doc", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("before"))).alias("best"),
+                                            F.array_distinct(F.flatten(F.collect_set("shared"))).alias("shared")))
+    explained = "exists(all, y -> size(y.shared) > size(x.shared) AND size(array_except(x.shared, y.shared)) = 0)"
+    return (found.groupBy("doc").agg(F.collect_list(F.struct("license", "best", "shared")).alias("all"))
+            .select("doc", F.expr(f"explode(filter(all, x -> NOT {explained})) AS x"))
+            .select("doc.*", "x.license", "x.best.containment", (-F.col("x.best.before")).alias("first_word")))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

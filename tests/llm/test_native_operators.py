@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quarry.llm.licenses import notice_table, scan_notices
+from quarry.llm.licenses import NOTICES, notice_table, scan_notices
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.mixing import mix_sources, prose_weight, word_count
 from quarry.llm.sharding import interleave
@@ -177,3 +177,11 @@ def near(text: str) -> float:
     runs = lambda t: {tuple(w[i:i + 5]) for w in [re.findall(r"\w+", t.lower())] for i in range(len(w) - 4)}
     notice = runs(next(t for n, t in NOTICES if n == "MIT" and len(t) > 60))
     return len(notice & runs(text)) / len(notice)
+
+
+def test_versions_of_a_license_are_told_apart(spark):
+    pad = " ".join(f"w{i}" for i in range(37))
+    docs = list(enumerate(NOTICES))
+    df = spark.createDataFrame([(i, f"{pad} {notice} {pad}") for i, (_, notice) in docs], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in scan_notices(df, ["doc_id"], "text", notice_table(spark)).collect())
+    assert found == [(i, name) for i, (name, _) in docs] and {"GPL-2.0", "LGPL-2.1", "ISC"} <= {name for _, name in found}
