@@ -9,14 +9,17 @@ Hashing every run of a corpus would multiply it.  Words chosen by their own hash
 (and, far from any of these, all words) are therefore looked up first, each with a
 few neighbours.  The choice depends only on words near by, and every run holds
 at least one chosen word with its neighbours, so only runs around chosen words
-that occur again can repeat.
+that occur again can repeat.  Of texts that occur more than once only the first
+is searched: all windows of its copies are later ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.running import running_sums
+from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 WINDOW_LINES = 3
@@ -24,62 +27,106 @@ WINDOW_LINES = 3
 PASSAGE_WORDS = 50
 #: One in so many words is looked up.
 CHOSEN_WORDS = 10
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def later_windows(occurs: DataFrame) -> DataFrame:
-    """``__key``, ``start`` and ``end`` of what later occurrences cover; ``occurs`` has ``__key``, ``at``, ``window`` and ``size``.
+def split_words(text: str | Column) -> Column:
+    """The words of a text; a blank one has a single empty word."""
+    return F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"\s+")
 
-    The first occurrence is the one with the smallest key, then position.  A window
-    that overlaps its own first occurrence leaves that one's part alone.
+
+def first_texts(keyed: DataFrame, text: str) -> DataFrame:
+    """Per distinct text its hash, the smallest ``__key`` that holds it, and ``__rank``, the place of that key among all of them."""
+    firsts = keyed.groupBy(F.col("__key.__text_hash").alias("__hash")).agg(F.min("__key").alias("__first"), F.max(F.length(text)).alias("__chars"))
+    ranked = running_sums(firsts.withColumns({"__one": F.lit(1).cast("long"), "__all": F.lit(0)}).checkpoint(), ["__all"], "__first", ["__one"])
+    return ranked.select("__hash", "__first", "__chars", F.col("upto___one").alias("__rank")).checkpoint()
+
+
+def occurring_again(rows: DataFrame, value: str) -> DataFrame:
+    """The distinct rows whose ``value`` occurs at more than one place; ``rows`` has ``__hash`` (of the text), ``at`` and ``value``."""
+    ends = [F.min("__hash").alias("h1"), F.max("__hash").alias("h2"), F.min("at").alias("a1"), F.max("at").alias("a2")]
+    again = rows.groupBy(value).agg(*ends).where("h1 < h2 OR a1 < a2").select(value)
+    return rows.join(again, value, "left_semi").distinct()
+
+
+def later_windows(occurs: DataFrame, size: int, bits: int) -> DataFrame:
+    """``__rank``, ``start`` and ``end`` of what later occurrences cover; ``occurs`` has ``window`` and ``place``.
+
+    A place is a text's rank followed by ``bits`` bits for the position, so the first occurrence has the smallest.
+    A window that overlaps its own first occurrence leaves that one's part alone.
     """
-    first = occurs.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("__key", "at")).alias("first")).where("n > 1").drop("n")
-    later = occurs.join(first, "window").where(F.struct("__key", "at") != F.col("first"))
-    spared = F.when(F.col("first.__key") == F.col("__key"), F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
-    return later.select("__key", spared.alias("start"), (F.col("at") + F.col("size")).alias("end"))
+    first = occurs.groupBy("window").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
+    later = occurs.join(first, "window").where("place > first")
+    at, kept = (F.col(c).bitwiseAND(F.lit((1 << bits) - 1)).cast("int") for c in ("place", "first"))
+    same = F.shiftright("place", bits) == F.shiftright("first", bits)
+    return later.select(F.shiftright("place", bits).alias("__rank"), F.when(same, F.greatest(at, kept + size)).otherwise(at).alias("start"), (at + size).alias("end"))
 
 
-def repeated_lines(df: DataFrame, text: str, lines: int = WINDOW_LINES) -> DataFrame:
-    """Later windows of ``lines`` lines, in numbers of lines that hold text (from 0)."""
-    hashed = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(F.filter(F.split(x, r"\s+"), lambda w: w != "")))
+def line_windows(read: DataFrame, text: str, lines: int) -> DataFrame:
+    """``__hash``, ``at`` and ``window`` for every ``lines`` lines that hold text and occur again; lines are numbered from 0."""
+    hashed = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(split_words(x)))
     windows = (f"if(size(__lines) >= {lines}, transform(sequence(0, size(__lines) - {lines}),"
                f" i -> struct(i AS at, xxhash64(slice(__lines, i + 1, {lines})) AS window)), NULL)")
-    occurs = df.select("__key", hashed.alias("__lines")).select("__key", F.expr(f"explode_outer({windows}) AS w")).where("w IS NOT NULL")
-    return later_windows(occurs.select("__key", "w.*", F.lit(lines).alias("size")))
+    held = read.select("__hash", hashed.alias("__lines")).select("__hash", F.expr(f"explode_outer({windows}) AS w")).where("w IS NOT NULL")
+    return occurring_again(held.select("__hash", "w.*"), "window")
 
 
-def repeated_runs(df: DataFrame, text: str, words: int = PASSAGE_WORDS) -> DataFrame:
-    """Later runs of ``words + 1`` words, in numbers of words (from 0)."""
-    beside, size = words // 10, words + 1
-    apart = words // 2 - beside
+def marked_words(rows: DataFrame, text: str) -> DataFrame:
+    """Adds ``__words``, and in ``__marks`` the numbers of those that are chosen by their hash."""
+    held = rows.withColumn("__words", split_words(text)).drop(text)
+    return held.withColumn("__marks", F.expr(f"filter(transform(__words, (w, i) -> if(xxhash64(w) % {CHOSEN_WORDS} = 0, i, NULL)), i -> i IS NOT NULL)"))
 
-    def split(rows: DataFrame) -> DataFrame:
-        """``__words``, and in ``__marks`` which of them are chosen by their hash, if they have enough neighbours."""
-        held = rows.withColumn("__words", F.filter(F.split(text, r"\s+"), lambda w: w != "")).drop(text)
-        return held.withColumn("__marks", F.expr(f"filter(transform(__words, (w, i) -> if(xxhash64(w) % {CHOSEN_WORDS} = 0, i, NULL)), i -> i IS NOT NULL)"))
 
+def chosen_again(read: DataFrame, text: str, words: int) -> DataFrame:
+    """``__hash`` and in ``__again`` the chosen words that occur again with their neighbours."""
+    beside = words // 10
+    apart = words // 2 - beside
     between = f"if(get(__ends, j + 1) - a > {2 * apart + 1}, sequence(a + {apart + 1}, get(__ends, j + 1) - {apart + 1}), array())"
     chosen = f"filter(flatten(transform(__ends, (a, j) -> concat(array(a), {between}))), i -> i >= {beside} AND i + {beside} < size(__words))"
-    looked_up = (split(df).withColumn("__ends", F.expr("concat(array(-1), __marks, array(size(__words)))"))
-                 .select(F.xxhash64("__key").alias("__doc"), F.expr(f"explode_outer(if(size(__words) >= {size}, transform({chosen}, i -> struct(i AS at,"
-                                                                    f" xxhash64(slice(__words, i - {beside - 1}, {2 * beside + 1})) AS near)), NULL)) AS c"))
-                 .where("c IS NOT NULL").select("__doc", "c.*"))
-    again = looked_up.groupBy("near").count().where("count > 1").select("near")
-    around = looked_up.join(again, "near", "left_semi").groupBy("__doc").agg(F.collect_set("at").alias("__again")).checkpoint()
-    # A run that repeats holds no chosen word that does not: runs lie between two such words, or reach into their neighbours at most.
+    looked_up = (marked_words(read, text).withColumn("__ends", F.expr("concat(array(-1), __marks, array(size(__words)))"))
+                 .select("__hash", F.expr(f"explode_outer(if(size(__words) > {words}, transform({chosen}, i -> struct(i AS at,"
+                                          f" xxhash64(slice(__words, i - {beside - 1}, {2 * beside + 1})) AS near)), NULL)) AS c"))
+                 .where("c IS NOT NULL").select("__hash", "c.*"))
+    return occurring_again(looked_up, "near").groupBy("__hash").agg(F.sort_array(F.collect_set("at")).alias("__again"))
+
+
+def run_windows(held: DataFrame, text: str, words: int, bits: int) -> DataFrame:
+    """``window`` and ``place`` for the runs of ``words + 1`` words that may repeat; ``held`` has ``__rank``, ``__again`` and the text.
+
+    A run that repeats holds no chosen word that does not: it lies between two such words, or reaches into their neighbours at most.
+    """
+    beside, size = words // 10, words + 1
     single = f"array_except(filter(__marks, i -> i >= {beside} AND i + {beside} < size(__words)), __again)"
     begin, end = f"greatest(0, a - {beside - 1})", f"least(size(__words), get(__single, j + 1) + {beside}) - {size}"
     starts = f"flatten(transform(__single, (a, j) -> if({begin} <= {end}, sequence({begin}, {end}), array())))"
-    occurs = (split(df.withColumn("__doc", F.xxhash64("__key")).join(around, "__doc"))
-              .withColumn("__single", F.expr(f"concat(array(-1), {single}, array(size(__words)))"))
-              .select("__key", F.expr(f"explode_outer(transform({starts}, i -> struct(i AS at, xxhash64(slice(__words, i + 1, {size})) AS window))) AS w"))
-              .where("w IS NOT NULL"))
-    return later_windows(occurs.select("__key", "w.*", F.lit(size).alias("size")))
-
-
-def merged(found: DataFrame, name: str) -> DataFrame:
-    """Per ``__key`` the parts that ``found`` covers, as an array of ``start`` and ``end`` in order."""
-    ends = found.groupBy("__key").agg(F.sort_array(F.collect_list("start")).alias("s"), F.sort_array(F.collect_list("end")).alias("e"))
-    return ends.select("__key", F.expr(union_of("s", "e")).alias(name))
+    return (marked_words(held, text).withColumn("__single", F.expr(f"concat(array(-1), {single}, array(size(__words)))"))
+            .select(F.expr(f"explode_outer(transform({starts}, i -> struct(xxhash64(slice(__words, i + 1, {size})) AS window,"
+                           f" shiftleft(__rank, {bits}) + i AS place))) AS w")).where("w IS NOT NULL").select("w.*"))
+
+
+def as_written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of known size, so that a join sends it around if it is small and shuffles otherwise."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def repeated_parts(keyed: DataFrame, text: str, lines: int, words: int) -> DataFrame:
+    """Per ``__key`` the parts to remove: sorted starts and ends of line and of word ranges, or ``__copy`` for a text that occurred before."""
+    firsts = first_texts(keyed, text)
+    bits = max(1, (firsts.agg(F.max("__chars")).first()[0] or 0).bit_length())
+    read = keyed.select(F.col("__key.__text_hash").alias("__hash"), text)
+    placed = line_windows(read, text, lines).join(firsts, "__hash").select("window", (F.shiftleft("__rank", bits) + F.col("at")).alias("place"))
+    around = as_written(chosen_again(read, text, words).join(firsts, "__hash").select("__first", "__rank", "__again"), "chosen-words")
+    held = keyed.select("__key", text).join(around, F.col("__key") == F.col("__first")).select("__rank", "__again", text)
+    found = (later_windows(placed, lines, bits).withColumn("of", F.lit("lines"))
+             .unionByName(later_windows(run_windows(held, text, words, bits), words + 1, bits).withColumn("of", F.lit("words"))))
+    ranges = found.groupBy("__rank").agg(*[F.sort_array(F.collect_list(F.when(F.col("of") == of, F.col(side)))).alias(f"__{of}_{side}")
+                                           for of in ("lines", "words") for side in ("start", "end")])
+    named = ranges.join(firsts, "__rank").select(F.col("__first").alias("__key"), *ranges.columns[1:], F.lit(False).alias("__copy"))
+    copies = (keyed.select("__key", F.col("__key.__text_hash").alias("__hash")).join(firsts, "__hash").where("__key <> __first")
+              .select("__key", F.lit(True).alias("__copy")).distinct())
+    return as_written(named.unionByName(copies, allowMissingColumns=True), "repeated-parts")
 
 
 def union_of(starts: str, ends: str) -> str:
@@ -108,21 +155,21 @@ def drop_repeated_lines(df: DataFrame, identity: list[str], text: str, lines: in
     empty texts and NULL are returned as they are.  A text may end up empty; its row
     stays.  ``removed_lines`` counts the lines that are gone as a whole.
     """
-    name = F.struct(*identity, F.xxhash64(text).alias("__text_hash"))
-    keyed = df.drop("removed_lines").withColumn("__key", name)
-    read = keyed.select("__key", text)
-    found = (keyed.join(merged(repeated_lines(read, text, lines), "__lines"), "__key", "left")
-             .join(merged(repeated_runs(read, text, words), "__runs"), "__key", "left"))
-    cut = F.coalesce("__lines", "__runs").isNotNull()
+    keyed = df.drop("removed_lines").withColumn("__key", F.struct(*identity, F.xxhash64(text).alias("__text_hash")))
+    found = keyed.join(repeated_parts(keyed, text, lines, words), "__key", "left")
+    cut = F.col("__copy").isNotNull()
     pieces = found.withColumn("__pieces", F.when(cut, F.split(F.regexp_replace(text, r"^\s+", ""), r"(?<=\s)(?=\S)")))
-    begun = pieces.withColumn("__begun", F.expr("concat(array(0), filter(transform(__pieces, (p, i) -> if(contains(p, '\\n'), i + 1, NULL)), i -> i IS NOT NULL))"))
-    parts = begun.withColumn("__parts", F.expr("concat(coalesce(__runs, array()), coalesce(transform(__lines, x -> struct(get(__begun, x.start) AS start,"
-                                               " coalesce(get(__begun, x.end), size(__pieces)) AS end)), array()))"))
+    begun = pieces.withColumn("__begun", F.expr("concat(array(0), filter(transform(__pieces, (p, i) -> if(contains(p, '\n'), i + 1, NULL)), i -> i IS NOT NULL))"))
+    whole = F.regexp_count(text, F.lit(r"\S[^\n]*")) >= lines
+    parts = begun.withColumn("__parts", F.when(F.col("__copy"), F.when(whole | (F.size("__pieces") > words), F.expr("array(struct(0 AS start, size(__pieces) AS end))"))
+                                               .otherwise(F.expr("array()"))).otherwise(F.expr(
+        f"concat({union_of('__words_start', '__words_end')}, transform({union_of('__lines_start', '__lines_end')},"
+        " x -> struct(get(__begun, x.start) AS start, coalesce(get(__begun, x.end), size(__pieces)) AS end)))")))
     ends = parts.withColumns({"__s": F.sort_array("__parts.start"), "__e": F.sort_array("__parts.end")})
-    left = ends.withColumn("__cut", F.when(cut, F.expr(union_of("__s", "__e")))).withColumn("__left", F.when(cut, F.expr(without_parts(f"`{text}`"))))
+    left = ends.withColumn("__cut", F.when(cut, F.expr(union_of("__s", "__e")))).withColumn("__left", F.when(F.size("__cut") > 0, F.expr(without_parts(f"`{text}`"))))
     full = r"\S[^\n]*"
     gone = F.regexp_count(text, F.lit(full)) - F.regexp_count("__left", F.lit(full))
-    return (left.withColumn("removed_lines", F.when(cut, gone).otherwise(0)).withColumn(text, F.when(cut, F.col("__left")).otherwise(F.col(text)))
+    return (left.withColumn("removed_lines", F.coalesce(gone, F.lit(0))).withColumn(text, F.coalesce("__left", text))
             .select(*keyed.drop("__key").columns, "removed_lines"))
 
 
