@@ -9,10 +9,10 @@ mixing).  No row leaves its task and no label's rows gather in one place.
 Within a task the labels are processed in blocks so that the dense
 label x local-vocabulary block stays below ``block_cells`` numbers.
 
-Scoring is a join of document terms with the weight table, summed per
-(document, label).  Labels that share no term with a document score their
-bias alone; the best of those is found from a bias-ordered label list (the
-label set is bounded by the number of classes).
+Scoring multiplies blocks of documents with blocks of labels as sparse matrices.
+A task holds the weights of one block of labels, streams its documents past
+them and emits the best label of the block per document; the best of all
+blocks wins.  No row per document, term and label is ever made.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import seeded_hash
 
+#: Weights that a block of labels holds, documents that meet it in one task, and scores computed together.
+BLOCK_WEIGHTS, DOCUMENTS_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 50_000, 1_000_000
 WEIGHT_SCHEMA = "label string, term string, w double, n bigint"
 
 
@@ -98,34 +100,65 @@ class HingeModel:
     def load(spark: SparkSession, path: str) -> "HingeModel":
         return HingeModel(spark.read.parquet(path + "/weights"), spark.read.parquet(path + "/bias"))
 
-    def predict(self, features: DataFrame, key: str) -> DataFrame:
-        """``(key, predicted)`` for every document key in ``features`` (key, term, weight).
+    def predict_all(self, keys: DataFrame, features: DataFrame, key: str) -> DataFrame:
+        """``key`` and ``predicted``, the best label, for every row of ``keys``; equal scores go to the larger label text.
 
-        Documents without any feature row must be supplied separately; see
-        ``predict_all``.
+        ``features`` has ``key``, ``term`` and ``weight``.  A document without features has the label with the largest bias.
         """
-        scored = (features.join(self.weights.withColumnRenamed("weight", "mw"), "term")
-                  .groupBy(key, "label").agg(F.sum(F.col("weight") * F.col("mw")).alias("dot")))
-        scored = scored.join(F.broadcast(self.bias), "label").select(key, "label", (F.col("dot") + F.col("bias")).alias("score"))
-        # Ties in score go to the larger label text, so the choice is repeatable.
-        best = scored.groupBy(key).agg(F.max(F.struct("score", "label")).alias("b"),
-                                       F.collect_set("label").alias("seen"))
-        return best
-
-    def predict_all(self, keys: DataFrame, features: DataFrame, key: str) -> DataFrame:
-        """Best label per key, including keys whose documents have no features."""
-        order = [(r["label"], r["bias"]) for r in self.bias.orderBy(F.col("bias").desc(), F.col("label").asc()).collect()]
-        by_bias = F.array(*[F.lit(l) for l, _ in order])
-        bias_map = F.create_map(*[F.lit(x) for l, b in order for x in (l, b)])
-        best = self.predict(features, key)
-        j = keys.select(key).join(best, key, "left")
-        seen = F.coalesce(F.col("seen"), F.array().cast("array<string>"))
-        unseen_label = F.try_element_at(F.filter(by_bias, lambda l: ~F.array_contains(seen, l)), F.lit(1))
-        unseen_score = F.try_element_at(bias_map, unseen_label)
-        pick = (F.when(F.col("b").isNull(), unseen_label)
-                .when(unseen_label.isNull() | (F.col("b.score") >= unseen_score), F.col("b.label"))
-                .otherwise(unseen_label))
-        return j.select(key, pick.alias("predicted"))
+        blocks = label_blocks(self.weights, self.bias)
+        number = blocks.agg(F.max("block")).first()[0]
+        if number is None:
+            return keys.select(key, F.lit(None).cast("string").alias("predicted"))
+        docs = features.groupBy(key).agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("values")).withColumnRenamed(key, "_key")
+        held = (keys.select(key).distinct().join(docs, F.col(key).eqNullSafe(F.col("_key")), "left")
+                .select(F.col(key).alias("_key"), F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
+                        F.coalesce("values", F.array().cast("array<double>")).alias("values")).checkpoint())
+        parts = max(1, -(-held.count() // DOCUMENTS_AT_ONCE))
+        left = held.withColumn("part", F.pmod(F.hash("_key"), F.lit(parts))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(number))))
+        right = blocks.withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        schema = f"_key {keys.schema[key].dataType.simpleString()}, score double, label string"
+        best = (left.groupBy("block", "part").cogroup(right.select(F.col("block").alias("of"), "to", "label", "bias", "terms", "weights").groupBy("of", "to"))
+                .applyInPandas(best_of_block, schema))
+        return best.groupBy(F.col("_key").alias(key)).agg(F.max(F.struct("score", "label"))["label"].alias("predicted"))
+
+
+def label_blocks(weights: DataFrame, bias: DataFrame) -> DataFrame:
+    """One row per label with its ``bias``, ``terms`` and ``weights``, and its ``block``; a block holds about ``BLOCK_WEIGHTS`` weights."""
+    held = weights.groupBy("label").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights"))
+    rows = bias.join(held, "label", "left").select("label", "bias", F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
+                                                   F.coalesce("weights", F.array().cast("array<double>")).alias("weights")).checkpoint()
+    blocks = max(1, -(-(rows.agg(F.sum(F.size("terms"))).first()[0] or 0) // BLOCK_WEIGHTS))
+    return rows.withColumn("block", F.pmod(F.hash("label"), F.lit(blocks)))
+
+
+def best_of_block(docs: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+    """The best label of one block for every document of one part, by a sparse product in slices of documents."""
+    if docs.empty or labels.empty:
+        return pd.DataFrame({"_key": [], "score": [], "label": []})
+    labels = labels.sort_values("label", ignore_index=True)
+    terms = np.concatenate(labels["terms"].to_list()).astype(object)
+    codes, names = pd.factorize(terms)
+    order = np.argsort(codes, kind="stable")
+    owner = np.repeat(np.arange(len(labels)), labels["terms"].map(len))[order]
+    weight = np.concatenate(labels["weights"].to_list())[order]
+    begins = np.r_[0, np.cumsum(np.bincount(codes, minlength=len(names)))].astype(np.int64)
+    place, bias, found = pd.Index(names), labels["bias"].to_numpy(), []
+    step = max(1, SCORED_AT_ONCE // len(labels))
+    for at in range(0, len(docs), step):
+        part = docs.iloc[at:at + step]
+        scores = np.tile(bias, (len(part), 1))
+        rows = np.repeat(np.arange(len(part)), part["terms"].map(len))
+        if rows.size and len(names):
+            column = place.get_indexer(np.concatenate(part["terms"].to_list()).astype(object))
+            known = column >= 0
+            column, rows, value = column[known], rows[known], np.concatenate(part["values"].to_list())[known]
+            lengths = begins[column + 1] - begins[column]
+            met = np.repeat(begins[column] - np.r_[0, np.cumsum(lengths)[:-1]][:len(lengths)], lengths) + np.arange(lengths.sum())
+            cells = np.repeat(rows, lengths) * len(labels) + owner[met]
+            scores += np.bincount(cells, np.repeat(value, lengths) * weight[met], scores.size).reshape(scores.shape)
+        best = len(labels) - 1 - scores[:, ::-1].argmax(axis=1)  # the last of equal scores has the larger text
+        found.append(pd.DataFrame({"_key": part["_key"].to_numpy(), "score": scores[np.arange(len(part)), best], "label": labels["label"].to_numpy()[best]}))
+    return pd.concat(found)
 
 
 def fit_hinge(rows: DataFrame, key: str, label: str, features: DataFrame, alpha: float = 6e-7,
