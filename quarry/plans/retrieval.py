@@ -6,11 +6,15 @@ candidates past it in batches that NumPy multiplies, and keeps the k best of
 each query.  Work is quadratic in the number of vectors, as exact search must
 be, but no pair becomes a row and memory does not grow with the tables.
 
-The passage index is a folder of Parquet versions with rows ``(id,
-content_hash, embedding)``.  A sync compares content hashes with the source,
-embeds only new and changed passages, and writes just these and the removed ids
-as the next version.  The newest row of an id counts.  A version that was not
-finished is not read, so a failed sync leaves the index as it was.
+The passage index is a log of Parquet versions with rows ``(id, content_hash,
+embedding)``.  A sync compares content hashes with the source, embeds only new
+and changed passages, and writes just these and the removed ids as the next
+version.  The newest row of an id counts.  Every few versions are merged into a
+snapshot, from which later reads start.  What was not finished is not read, so
+a failed sync leaves the index as it was.
+
+For large indexes ``InvertedLists`` files every vector under its nearest centroid,
+and a question visits only the lists of the centroids nearest to it.
 """
 
 from __future__ import annotations
@@ -159,34 +163,80 @@ def build_index(source: DataFrame, key: str, text: str) -> DataFrame:
 
 
 class PassageIndex:
-    """An index folder of versions ``<root>/v=<n>/``, each holding the rows that it added, changed or removed."""
+    """An index folder of versions ``<root>/v=<n>/``, each holding the rows that it added, changed or removed.
 
-    SCHEMA = "id bigint, content_hash string, embedding array<float>, status string, v int"
+    ``<root>/snapshot=<n>/`` holds the whole index as of version n.  Rows lie in folders by ``bucket``, a hash of
+    the id, so that a snapshot is merged, and ids are looked up, bucket by bucket.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    SCHEMA = "id bigint, content_hash string, embedding array<float>, status string, bucket int"
 
-    def versions(self) -> list[int]:
-        """Finished versions, found through Hadoop's file systems, so the folder may lie in any store."""
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, merge_after: int = 8):
+        self.spark, self.root, self.buckets, self.merge_after = spark, root, buckets, merge_after
+
+    def _finished(self, kind: str) -> list[int]:
+        """Finished folders, found through Hadoop's file systems, so the index may lie in any store."""
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}=*/_SUCCESS")
         found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return sorted(int(status.getPath().getParent().getName()[2:]) for status in found)
+        return sorted(int(status.getPath().getParent().getName().partition("=")[2]) for status in found)
+
+    def versions(self) -> list[int]:
+        return self._finished("v")
+
+    def bucket(self, key: str = "id") -> F.Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(self.buckets)).cast("int")
+
+    def _read(self, folder: str, number: int) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/{folder}={number}").withColumn("v", F.lit(number))
 
-    def current(self) -> DataFrame | None:
-        """The newest row of every id that has not been removed, with the version ``v`` that wrote it."""
-        paths = [f"{self.root}/v={v}" for v in self.versions()]
-        if not paths:
+    def layers(self, version: int | None = None) -> list[DataFrame]:
+        """What makes up the index as of a version: the newest snapshot up to it, or the first version, then what followed."""
+        versions = [v for v in self.versions() if version is None or v <= version]
+        start = max((n for n in self._finished("snapshot") if versions and n <= versions[-1]), default=None)
+        base = [] if start is None else [self._read("snapshot", start)]
+        return base + [self._read("v", v) for v in versions if start is None or v > start]
+
+    def current(self, version: int | None = None) -> DataFrame | None:
+        """The newest row of every id that has not been removed, with the version ``v`` that it was read from.
+
+        Only ids decide which rows count, so a reader of the hashes never loads an embedding.
+        """
+        layers = self.layers(version)
+        if not layers:
             return None
-        rows = self.spark.read.schema(self.SCHEMA).option("basePath", self.root).parquet(*paths)
-        newest = rows.groupBy("id").agg(F.max(F.struct("v", "content_hash", "embedding", "status")).alias("row"))
-        return newest.select("id", "row.*").where("content_hash IS NOT NULL")
+        base, *later = layers
+        if later:
+            changes = later[0]
+            for layer in later[1:]:
+                changes = changes.unionByName(layer)
+            newest = changes.groupBy("bucket", "id").agg(F.max("v").alias("v"))
+            if len(later) > 1:
+                changes = changes.join(newest, ["bucket", "id", "v"], "left_semi")
+            base = base.join(newest, ["bucket", "id"], "left_anti").unionByName(changes)
+        return base.where("content_hash IS NOT NULL").drop("bucket")
+
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        path = f"{self.root}/{folder}"
+        rows.withColumn("bucket", self.bucket()).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        return self.spark.read.parquet(path).drop("bucket")
 
     def write(self, rows: DataFrame) -> DataFrame:
-        """Adds ``rows`` as the next version and returns them as written."""
-        path = f"{self.root}/v={(self.versions() or [0])[-1] + 1}"
-        rows.write.parquet(path)
-        return self.spark.read.parquet(path)
+        """Adds ``rows`` as the next version and returns them as written; merges the log if it has grown long."""
+        version = (self.versions() or [0])[-1] + 1
+        written = self._store(rows, f"v={version}")
+        if len(self.layers()) > self.merge_after:
+            self._store(self.current().drop("v"), f"snapshot={version}")
+        return written
+
+    def lookup(self, ids: list[int]) -> DataFrame:
+        """The current rows of a few ids, read from their buckets only."""
+        wanted = self.spark.createDataFrame([(i,) for i in ids], "id bigint")
+        buckets = [r[0] for r in wanted.select(self.bucket()).distinct().collect()]
+        layers = self.layers
+        narrowed = PassageIndex(self.spark, self.root, self.buckets, self.merge_after)
+        narrowed.layers = lambda version=None: [layer.where(F.col("bucket").isin(buckets)) for layer in layers(version)]
+        return narrowed.current().where(F.col("id").isin(ids))
 
     def sync(self, source: DataFrame, key: str, text: str) -> DataFrame:
         """Merges ``source`` into the index and returns it with each row's status: new, changed or unchanged.
@@ -202,8 +252,76 @@ class PassageIndex:
         differing = passages.join(known, "id", "full").where(~F.col("content_hash").eqNullSafe(F.col("_before"))).withColumn("status", status)
         embedded = embed_text(differing, "_text").withColumn("embedding", F.when(F.col("status") != "removed", F.col("embedding")))
         self.write(embedded.select("id", "content_hash", "embedding", "status"))
-        written = self.versions()[-1]
-        return self.current().withColumn("status", F.when(F.col("v") == written, F.col("status")).otherwise("unchanged")).drop("v")
+        version = self.versions()[-1]
+        changed = self._read("v", version).select("id", F.col("status").alias("_status"))
+        return self.current().drop("v", "status").join(changed, "id", "left").withColumn("status", F.coalesce("_status", F.lit("unchanged"))).drop("_status")
+
+
+# ---- inverted lists ------------------------------------------------------------
+
+
+def fit_centroids(vectors: np.ndarray, count: int, rounds: int = 12, seed: int = 11) -> np.ndarray:
+    """Unit centroids of unit vectors by spherical k-means; an empty cluster keeps its centroid."""
+    start = np.random.default_rng(seed).choice(len(vectors), min(count, len(vectors)), replace=False)
+    centroids = vectors[np.sort(start)].copy()
+    for _ in range(rounds):
+        nearest = (vectors @ centroids.T).argmax(axis=1)
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, nearest, vectors)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centroids)
+    return centroids
+
+
+class InvertedLists:
+    """Vectors filed by their nearest centroid: ``<root>/lists/list=<n>/``, with the centroids in ``<root>/centroids``.
+
+    The centroids are fitted on up to ``SAMPLE`` vectors; every vector is filed.
+    """
+
+    SAMPLE, MOST_LISTS = 20_000, 4_096
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def build(self, vectors: DataFrame, key: str, vec: str, lists: int | None = None) -> DataFrame:
+        """Files all vectors that have a direction and returns them with their ``list``; about as many lists as the root of their number."""
+        held = _valid(vectors, vec).select(F.col(key).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("v")).checkpoint()
+        lists = lists or max(1, min(self.MOST_LISTS, math.isqrt(held.count())))
+        sample = np.array([r.v for r in held.orderBy(F.xxhash64("id"), "id").limit(self.SAMPLE).collect()])
+        centroids = fit_centroids(sample / np.linalg.norm(sample, axis=1, keepdims=True), lists) if len(sample) else np.zeros((0, 1))
+        self.spark.createDataFrame(list(enumerate(centroids.tolist())), "list int, v array<double>").write.parquet(f"{self.root}/centroids")
+        filed = held.withColumn("list", F.get(self._nearest("v", 1), F.lit(0)))
+        filed.repartition("list").write.partitionBy("list").parquet(f"{self.root}/lists")
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema("id bigint, v array<double>, list int").parquet(f"{self.root}/lists")
+
+    def _nearest(self, vec: str, count: int) -> F.Column:
+        centroids = np.array([r.v for r in self.spark.read.parquet(f"{self.root}/centroids").orderBy("list").collect()])
+
+        @F.pandas_udf("array<int>")
+        def nearest(vectors: pd.Series) -> pd.Series:
+            return pd.Series(list(np.argsort(-(np.stack(vectors) @ centroids.T), axis=1, kind="stable")[:, :count])) if len(vectors) else vectors
+
+        return nearest(vec)
+
+    def search(self, questions: DataFrame, key: str, vec: str, k: int = K, probes: int = 8) -> DataFrame:
+        """``(query_id, rank, vec_id, similarity)`` of the k most similar vectors in the ``probes`` lists nearest to each question.
+
+        With as many probes as lists the search is exact.  A question never finds its own id.
+        """
+        asked = (_valid(questions, vec).select(F.col(key).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("v"))
+                 .withColumn("block", F.explode(self._nearest("v", probes))).checkpoint())
+        visited = [r.block for r in asked.select("block").distinct().collect()]
+        offered = self.read().where(F.col("list").isin(visited)).withColumnRenamed("list", "block").withColumn("offered", F.lit(True))
+        rows = asked.withColumn("offered", F.lit(False)).unionByName(offered).withColumn("slice", F.lit(0))
+        partial = (rows.repartition("block").sortWithinPartitions("block", "slice", "offered")
+                   .mapInPandas(_stream_nearest(k), "query_id bigint, vec_id bigint, similarity double"))
+        w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("vec_id").asc())
+        return (partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "similarity"))
 
 
 # ---- reranking and prompts ----------------------------------------------------
@@ -262,6 +380,14 @@ def passage_index_build(spark: SparkSession, tables: str, root: str | None = Non
     return PassageIndex(spark, root).write(build_index(read_table(spark, tables, "documents"), "doc_id", "text"))
 
 
+def question_neighbours(spark: SparkSession, tables: str, k: int = K, root: str | None = None) -> DataFrame:
+    """The passages most similar to every benchmark question, found through inverted lists."""
+    questions = embed_text(read_table(spark, tables, "benchmark").select((-F.col("item_id").cast("bigint") - 1).alias("id"), "text"), "text")
+    lists = InvertedLists(spark, root or work_dir(spark, "passage_lists"))
+    lists.build(build_index(read_table(spark, tables, "documents"), "doc_id", "text"), "id", "embedding")
+    return lists.search(questions, "id", "embedding", k).select((-F.col("query_id") - 1).alias("item_id"), "rank", F.col("vec_id").alias("doc_id"), "similarity")
+
+
 def passage_rerank(spark: SparkSession, tables: str, keep: int = 2) -> DataFrame:
     cands = retrieve(read_table(spark, tables, "benchmark"), read_table(spark, tables, "documents"))
     return rerank(cands, keep)

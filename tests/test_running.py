@@ -54,6 +54,38 @@ def test_index_sync_writes_only_what_differs(spark):
     assert index.current().where("embedding IS NULL").count() == 0
 
 
+def test_merged_versions_give_the_same_answers(spark):
+    """Made-up passages that come, change and go over nine versions; every third is merged into a snapshot."""
+    index = retrieval.PassageIndex(spark, work_dir(spark, "index-test"), buckets=3, merge_after=2)
+    states = []
+    for step in range(9):
+        rows = {i: f"text {i} {(step + i) // 4}" for i in range(20) if (i + step) % 5}
+        found = index.sync(spark.createDataFrame(list(rows.items()), "doc_id long, text string"), "doc_id", "text")
+        hashes = {r.id: r.content_hash for r in found.collect()}
+        assert set(hashes) == set(rows) and len(index.layers()) <= 2
+        states.append(hashes)
+    for version, hashes in enumerate(states, 1):
+        assert {r.id: r.content_hash for r in index.current(version).collect()} == hashes
+    plan = index.current().select("id", "content_hash")._jdf.queryExecution().executedPlan().toString()
+    assert "embedding" not in plan
+    assert {r.id: r.content_hash for r in index.lookup([3, 4, 99]).collect()} == {i: h for i, h in states[-1].items() if i in (3, 4)}
+
+
+def test_inverted_lists_find_most_neighbours(spark, tables):
+    lists = retrieval.InvertedLists(spark, work_dir(spark, "lists-test"))
+    vectors = retrieval.build_index(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id", "text").checkpoint()
+    filed = lists.build(vectors, "id", "embedding")
+    asked = spark.read.parquet(f"{tables}/benchmark.parquet").select((-1 - retrieval.F.col("item_id")).alias("id"), "text")
+    asked = retrieval.embed_text(asked, "text").checkpoint()
+    pairs = lambda df: {(r.query_id, r.vec_id) for r in df.collect()}
+    exact = pairs(retrieval.knn_between(asked, vectors, "id", "embedding"))
+    count = filed.select("list").distinct().count()
+    found = pairs(lists.search(asked, "id", "embedding"))
+    print("lists", count, "recall", len(exact & found) / len(exact))
+    assert len(exact & found) >= 0.9 * len(exact) and count > 16
+    assert pairs(lists.search(asked, "id", "embedding", probes=count)) == exact
+
+
 def test_concordance_is_the_same_with_many_bigrams(spark, monkeypatch):
     docs = papers.cleaned_documents(spark.createDataFrame([(1, "red fox jumps red fox"), (2, "fox"), (3, None)], "doc_id long, text string"))
     bigrams = papers.task_bigram_rows(spark.createDataFrame([(7, "red fox")], "item_id long, text string"))
