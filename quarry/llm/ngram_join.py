@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -184,11 +184,13 @@ def join_similar(df: DataFrame, doc_id: str, text: str, size: int = 5, percent:
     classes = SizeClasses(percent)
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).cast("binary").alias("text"))
     rows = read_sets(docs, size, classes).checkpoint()
-    sets = rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"), F.min("doc_id").alias("first_id"),
-                                                     F.count("*").alias("copies"), F.first("n").alias("n"), F.first("class").alias("class"))
-    signed = rows.select("digest", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
-    groups = connected_components(signed.join(shared.drop("high"), "signature").where("digest > low").select(F.col("digest").alias("a"), F.col("low").alias("b")))
+    # One row per distinct set, so that copies of a text add nothing below.
+    sets = rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+                                                     F.first("n").alias("n"), F.first("class").alias("class"), F.first("signatures").alias("signatures")).checkpoint()
+    # Sorted by signature, the rows of one stream by: each needs only the first set that has it.
+    first = F.first("digest").over(Window.partitionBy("signature").orderBy("digest"))
+    groups = connected_components(sets.select("digest", F.explode("signatures").alias("signature")).select(F.col("digest").alias("a"), first.alias("b")).where("a > b"))
+    sets = sets.drop("signatures")
     grouped = groups.withColumnRenamed("node", "digest").join(sets, "digest").checkpoint()
     # As a written table its size is known, so the texts are shuffled only if it is too large to send around.
     folder = work_dir(df.sparkSession, "ngram-blocks")
