@@ -5,19 +5,23 @@ of 51 words, wherever in a line it begins.  A window that occurs again anywhere
 keeps its first occurrence; the words that later occurrences cover are removed,
 overlapping windows merged.  Lines and runs are compared word by word.
 
-Hashing every run of a corpus would multiply it.  Words chosen by their own hash
-(and, far from any of these, all words) are therefore looked up first, each with a
-few neighbours.  The choice depends only on words near by, and every run holds
-at least one chosen word with its neighbours, so only runs around chosen words
-that occur again can repeat.  Of texts that occur more than once only the first
-is searched: all windows of its copies are later ones.
+Hashing every run of a corpus would multiply it.  Of the short shingles within a run,
+the one with the smallest hash stands for it: neighbouring runs mostly share theirs, and equal runs
+always do.  These marks and the line windows are looked up first, and
+only runs whose mark occurs again are compared.  Of texts that occur more than
+once only the first is searched: all windows of its copies are later ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.ngram_join import REMEMBERED, WordHashes, scattered
 from quarry.operators.running import running_sums
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -25,14 +29,65 @@ from quarry.sources.tables import read_table
 WINDOW_LINES = 3
 #: A run of more words than this is a passage, however many lines it takes.
 PASSAGE_WORDS = 50
-#: One in so many words is looked up.
-CHOSEN_WORDS = 10
-WHITE_SPACE = " \t\n\x0b\f\r"
+#: Stands for a line break between words; no UTF-8 text holds this byte.
+BREAK = b"\xff"
+BASE = 0x9E3779B97F4A7C15
+#: Powers of ``BASE`` and of its inverse, modulo 2 ** 64, for texts of up to so many words as were seen.
+POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def powers(count: int) -> list[np.ndarray]:
+    if len(POWERS[0]) < count:
+        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            POWERS[i] = np.r_[np.uint64(1), np.cumprod(np.full(2 * count, base, np.uint64))]
+    return [p[:count] for p in POWERS]
+
+
+def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values, from running minima of blocks in both directions."""
+    padded = np.r_[values, np.full(-len(values) % width, np.iinfo(np.uint64).max, np.uint64)].reshape(-1, width)
+    ahead = np.minimum.accumulate(padded, axis=1).ravel()
+    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    count = len(values) - width + 1
+    return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def split_words(text: str | Column) -> Column:
-    """The words of a text; a blank one has a single empty word."""
-    return F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"\s+")
+class TextWindows:
+    """The windows of one text as hashes that depend only on their words.
+
+    ``lines`` has one value per line window, which covers the words from ``line_starts[i]`` to ``line_ends[i]``.  ``marks``
+    has one value per run of ``words + 1`` words: its smallest shingle hash.
+    """
+
+    def __init__(self, text: bytes | None, hashes: WordHashes, lines: int, words: int):
+        if len(hashes) > REMEMBERED:
+            hashes.clear()
+        parts = (text or b"").replace(b"\n", b" " + BREAK + b" ").split()
+        held = np.fromiter(map(hashes.__getitem__, parts), np.uint64, len(parts))
+        broken = held == np.uint64(hashes[BREAK])
+        self.held = held[~broken]
+        count, self.run = len(self.held), words + 1
+        up, self.down = powers(count + 1)
+        self.sums = np.r_[np.uint64(0), np.cumsum(self.held * up[:count])]
+        line = np.cumsum(broken)[~broken]
+        starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if count else np.zeros(0, np.int64)
+        ends = np.r_[starts[1:], count][:len(starts)]
+        windows = max(0, len(starts) - lines + 1)
+        self.lines = np.full(windows, lines, np.uint64)
+        each = self.between(starts, ends)
+        for i in range(lines):
+            self.lines = scattered(self.lines + each[i:i + windows])
+        self.line_starts, self.line_ends = starts[:windows], ends[len(ends) - windows:]
+        short = max(1, words // 5)
+        self.shingles = self.between(np.arange(count - short + 1), np.arange(short, count + 1)) if count >= self.run else self.held[:0]
+        self.marks = smallest_ahead(self.shingles, self.run - short + 1) if count >= self.run else self.held[:0]
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each start up to its end."""
+        return scattered((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+    def runs(self, at: np.ndarray) -> np.ndarray:
+        return self.between(at, at + self.run)
 
 
 def first_texts(keyed: DataFrame, text: str) -> DataFrame:
@@ -42,66 +97,82 @@ def first_texts(keyed: DataFrame, text: str) -> DataFrame:
     return ranked.select("__hash", "__first", "__chars", F.col("upto___one").alias("__rank")).checkpoint()
 
 
-def occurring_again(rows: DataFrame, value: str) -> DataFrame:
-    """The distinct rows whose ``value`` occurs at more than one place; ``rows`` has ``__hash`` (of the text), ``at`` and ``value``."""
-    ends = [F.min("__hash").alias("h1"), F.max("__hash").alias("h2"), F.min("at").alias("a1"), F.max("at").alias("a2")]
-    again = rows.groupBy(value).agg(*ends).where("h1 < h2 OR a1 < a2").select(value)
-    return rows.join(again, value, "left_semi").distinct()
+def values_again(read: DataFrame, lines: int, words: int) -> DataFrame:
+    """Per text (``__hash``) the values, line windows and marks, that occur again, as ``__starts`` and ``__ends`` of ranges of their numbers.
 
-
-def later_windows(occurs: DataFrame, size: int, bits: int) -> DataFrame:
-    """``__rank``, ``start`` and ``end`` of what later occurrences cover; ``occurs`` has ``window`` and ``place``.
+    A text's distinct values are numbered in order, line windows first.  What occurs in several texts of one batch is known to repeat: only
+    one of them asks the other tasks, so frequent passages are counted before the shuffle.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            names = batch.column(0).to_numpy()
+            _, distinct = np.unique(names, return_index=True)
+            values, owners, numbers, known = ([np.zeros(0, t)] for t in (np.uint64, np.int64, np.int32, bool))
+            for i in distinct.tolist():
+                held = TextWindows(batch.column(1)[i].as_py(), hashes, lines, words)
+                at = 0
+                for kind, places in ((held.lines, held.lines), (held.marks, held.shingles)):
+                    found, places = np.unique(kind), np.sort(places)
+                    values.append(found)
+                    known.append(np.searchsorted(places, found, "right") - np.searchsorted(places, found) > 1)  # repeats within the text
+                    numbers.append(np.arange(at, at + len(found), dtype=np.int32))
+                    at += len(found)
+                owners.append(np.full(at, names[i]))
+            values, owners, numbers, known = map(np.concatenate, (values, owners, numbers, known))
+            _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+            known |= counts[place] > 1
+            asking = np.ones(len(values), bool)
+            order = np.argsort(place, kind="stable")
+            asking[order[1:]] = place[order][1:] != place[order][:-1]
+            spread = scattered(owners.view(np.uint64))
+            for key, chosen, told in ((values, asking, False), (spread, known, True)):
+                yield pa.RecordBatch.from_arrays([pa.array(key[chosen].view(np.int64)), pa.array(owners[chosen]), pa.array(numbers[chosen]),
+                                                  pa.array(np.full(int(chosen.sum()), told))], ["value", "__hash", "number", "known"])
+
+    rows = read.mapInArrow(listed, "value long, __hash long, number int, known boolean")
+    beside = Window.partitionBy("value", "known").orderBy("__hash")
+    alone = F.coalesce(F.lag("__hash").over(beside) == F.col("__hash"), F.lit(True)) & F.coalesce(F.lead("__hash").over(beside) == F.col("__hash"), F.lit(True))
+    again = rows.withColumn("alone", alone).where("known OR NOT alone").groupBy("__hash").agg(F.sort_array(F.collect_set("number")).alias("n"))
+    return again.select("__hash", F.expr("filter(n, (x, i) -> i = 0 OR get(n, i - 1) < x - 1)").alias("__starts"),
+                        F.expr("filter(n, (x, i) -> i = size(n) - 1 OR get(n, i + 1) > x + 1)").alias("__ends"))
+
+
+def windows_again(held: DataFrame, text: str, lines: int, words: int, bits: int) -> DataFrame:
+    """``value``, ``place`` (rank and position) and ``size`` in words of the windows whose value or mark occurs again."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for content, rank, starts, ends in zip(*batch.columns):
+                own = TextWindows(content.as_py(), hashes, lines, words)
+                (_, line), (_, mark) = (np.unique(kind, return_inverse=True) for kind in (own.lines, own.marks))
+                again = np.zeros(len(own.lines) + len(own.marks) + 1, np.int64)
+                again[starts.values.to_numpy()] += 1
+                again[ends.values.to_numpy() + 1] -= 1
+                again = np.cumsum(again) > 0
+                first, at = again[line], np.flatnonzero(again[mark + (line.max() + 1 if len(line) else 0)])
+                place = rank.as_py() << bits
+                found.append((own.lines[first], place + own.line_starts[first], (own.line_ends - own.line_starts)[first]))
+                found.append((own.runs(at), place + at, np.full(len(at), own.run)))
+            value, place, size = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(place), pa.array(size.astype(np.int32))], ["value", "place", "size"])
+
+    return held.select(F.col(text).cast("binary"), "__rank", "__starts", "__ends").mapInArrow(listed, "value long, place long, size int")
+
+
+def later_windows(occurs: DataFrame, bits: int) -> DataFrame:
+    """``__rank``, ``start`` and ``end`` of the words that later occurrences cover.
 
     A place is a text's rank followed by ``bits`` bits for the position, so the first occurrence has the smallest.
     A window that overlaps its own first occurrence leaves that one's part alone.
     """
-    first = occurs.groupBy("window").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
-    later = occurs.join(first, "window").where("place > first")
+    first = F.first("place").over(Window.partitionBy("value", "size").orderBy("place"))
+    later = occurs.withColumn("first", first).where("place > first")
     at, kept = (F.col(c).bitwiseAND(F.lit((1 << bits) - 1)).cast("int") for c in ("place", "first"))
     same = F.shiftright("place", bits) == F.shiftright("first", bits)
-    return later.select(F.shiftright("place", bits).alias("__rank"), F.when(same, F.greatest(at, kept + size)).otherwise(at).alias("start"), (at + size).alias("end"))
-
-
-def line_windows(read: DataFrame, text: str, lines: int) -> DataFrame:
-    """``__hash``, ``at`` and ``window`` for every ``lines`` lines that hold text and occur again; lines are numbered from 0."""
-    hashed = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S")), lambda x: F.xxhash64(split_words(x)))
-    windows = (f"if(size(__lines) >= {lines}, transform(sequence(0, size(__lines) - {lines}),"
-               f" i -> struct(i AS at, xxhash64(slice(__lines, i + 1, {lines})) AS window)), NULL)")
-    held = read.select("__hash", hashed.alias("__lines")).select("__hash", F.expr(f"explode_outer({windows}) AS w")).where("w IS NOT NULL")
-    return occurring_again(held.select("__hash", "w.*"), "window")
-
-
-def marked_words(rows: DataFrame, text: str) -> DataFrame:
-    """Adds ``__words``, and in ``__marks`` the numbers of those that are chosen by their hash."""
-    held = rows.withColumn("__words", split_words(text)).drop(text)
-    return held.withColumn("__marks", F.expr(f"filter(transform(__words, (w, i) -> if(xxhash64(w) % {CHOSEN_WORDS} = 0, i, NULL)), i -> i IS NOT NULL)"))
-
-
-def chosen_again(read: DataFrame, text: str, words: int) -> DataFrame:
-    """``__hash`` and in ``__again`` the chosen words that occur again with their neighbours."""
-    beside = words // 10
-    apart = words // 2 - beside
-    between = f"if(get(__ends, j + 1) - a > {2 * apart + 1}, sequence(a + {apart + 1}, get(__ends, j + 1) - {apart + 1}), array())"
-    chosen = f"filter(flatten(transform(__ends, (a, j) -> concat(array(a), {between}))), i -> i >= {beside} AND i + {beside} < size(__words))"
-    looked_up = (marked_words(read, text).withColumn("__ends", F.expr("concat(array(-1), __marks, array(size(__words)))"))
-                 .select("__hash", F.expr(f"explode_outer(if(size(__words) > {words}, transform({chosen}, i -> struct(i AS at,"
-                                          f" xxhash64(slice(__words, i - {beside - 1}, {2 * beside + 1})) AS near)), NULL)) AS c"))
-                 .where("c IS NOT NULL").select("__hash", "c.*"))
-    return occurring_again(looked_up, "near").groupBy("__hash").agg(F.sort_array(F.collect_set("at")).alias("__again"))
-
-
-def run_windows(held: DataFrame, text: str, words: int, bits: int) -> DataFrame:
-    """``window`` and ``place`` for the runs of ``words + 1`` words that may repeat; ``held`` has ``__rank``, ``__again`` and the text.
-
-    A run that repeats holds no chosen word that does not: it lies between two such words, or reaches into their neighbours at most.
-    """
-    beside, size = words // 10, words + 1
-    single = f"array_except(filter(__marks, i -> i >= {beside} AND i + {beside} < size(__words)), __again)"
-    begin, end = f"greatest(0, a - {beside - 1})", f"least(size(__words), get(__single, j + 1) + {beside}) - {size}"
-    starts = f"flatten(transform(__single, (a, j) -> if({begin} <= {end}, sequence({begin}, {end}), array())))"
-    return (marked_words(held, text).withColumn("__single", F.expr(f"concat(array(-1), {single}, array(size(__words)))"))
-            .select(F.expr(f"explode_outer(transform({starts}, i -> struct(xxhash64(slice(__words, i + 1, {size})) AS window,"
-                           f" shiftleft(__rank, {bits}) + i AS place))) AS w")).where("w IS NOT NULL").select("w.*"))
+    return later.select(F.shiftright("place", bits).alias("__rank"), F.when(same, F.greatest(at, kept + F.col("size"))).otherwise(at).alias("start"),
+                        (at + F.col("size")).alias("end"))
 
 
 def as_written(df: DataFrame, name: str) -> DataFrame:
@@ -112,18 +183,15 @@ def as_written(df: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_parts(keyed: DataFrame, text: str, lines: int, words: int) -> DataFrame:
-    """Per ``__key`` the parts to remove: sorted starts and ends of line and of word ranges, or ``__copy`` for a text that occurred before."""
+    """Per ``__key`` the word ranges to remove, ``__cut``, or ``__copy`` for a text that occurred before."""
     firsts = first_texts(keyed, text)
     bits = max(1, (firsts.agg(F.max("__chars")).first()[0] or 0).bit_length())
-    read = keyed.select(F.col("__key.__text_hash").alias("__hash"), text)
-    placed = line_windows(read, text, lines).join(firsts, "__hash").select("window", (F.shiftleft("__rank", bits) + F.col("at")).alias("place"))
-    around = as_written(chosen_again(read, text, words).join(firsts, "__hash").select("__first", "__rank", "__again"), "chosen-words")
-    held = keyed.select("__key", text).join(around, F.col("__key") == F.col("__first")).select("__rank", "__again", text)
-    found = (later_windows(placed, lines, bits).withColumn("of", F.lit("lines"))
-             .unionByName(later_windows(run_windows(held, text, words, bits), words + 1, bits).withColumn("of", F.lit("words"))))
-    ranges = found.groupBy("__rank").agg(*[F.sort_array(F.collect_list(F.when(F.col("of") == of, F.col(side)))).alias(f"__{of}_{side}")
-                                           for of in ("lines", "words") for side in ("start", "end")])
-    named = ranges.join(firsts, "__rank").select(F.col("__first").alias("__key"), *ranges.columns[1:], F.lit(False).alias("__copy"))
+    read = keyed.select(F.col("__key.__text_hash").alias("__hash"), F.col(text).cast("binary"))
+    around = as_written(values_again(read, lines, words).join(firsts, "__hash").select("__first", "__rank", "__starts", "__ends"), "windows-again")
+    held = keyed.select("__key", text).join(around, F.col("__key") == F.col("__first"))
+    ranges = (later_windows(windows_again(held, text, lines, words, bits), bits).groupBy("__rank")
+              .agg(F.sort_array(F.collect_list("start")).alias("s"), F.sort_array(F.collect_list("end")).alias("e")))
+    named = ranges.join(firsts, "__rank").select(F.col("__first").alias("__key"), F.expr(union_of("s", "e")).alias("__cut"), F.lit(False).alias("__copy"))
     copies = (keyed.select("__key", F.col("__key.__text_hash").alias("__hash")).join(firsts, "__hash").where("__key <> __first")
               .select("__key", F.lit(True).alias("__copy")).distinct())
     return as_written(named.unionByName(copies, allowMissingColumns=True), "repeated-parts")
@@ -157,17 +225,11 @@ def drop_repeated_lines(df: DataFrame, identity: list[str], text: str, lines: in
     """
     keyed = df.drop("removed_lines").withColumn("__key", F.struct(*identity, F.xxhash64(text).alias("__text_hash")))
     found = keyed.join(repeated_parts(keyed, text, lines, words), "__key", "left")
-    cut = F.col("__copy").isNotNull()
-    pieces = found.withColumn("__pieces", F.when(cut, F.split(F.regexp_replace(text, r"^\s+", ""), r"(?<=\s)(?=\S)")))
-    begun = pieces.withColumn("__begun", F.expr("concat(array(0), filter(transform(__pieces, (p, i) -> if(contains(p, '\n'), i + 1, NULL)), i -> i IS NOT NULL))"))
-    whole = F.regexp_count(text, F.lit(r"\S[^\n]*")) >= lines
-    parts = begun.withColumn("__parts", F.when(F.col("__copy"), F.when(whole | (F.size("__pieces") > words), F.expr("array(struct(0 AS start, size(__pieces) AS end))"))
-                                               .otherwise(F.expr("array()"))).otherwise(F.expr(
-        f"concat({union_of('__words_start', '__words_end')}, transform({union_of('__lines_start', '__lines_end')},"
-        " x -> struct(get(__begun, x.start) AS start, coalesce(get(__begun, x.end), size(__pieces)) AS end)))")))
-    ends = parts.withColumns({"__s": F.sort_array("__parts.start"), "__e": F.sort_array("__parts.end")})
-    left = ends.withColumn("__cut", F.when(cut, F.expr(union_of("__s", "__e")))).withColumn("__left", F.when(F.size("__cut") > 0, F.expr(without_parts(f"`{text}`"))))
+    pieces = found.withColumn("__pieces", F.when(F.col("__copy").isNotNull(), F.split(F.regexp_replace(text, r"^\s+", ""), r"(?<=\s)(?=\S)")))
     full = r"\S[^\n]*"
+    windows = (F.regexp_count(text, F.lit(full)) >= lines) | (F.size("__pieces") > words)
+    cut = pieces.withColumn("__cut", F.when(F.col("__copy") & windows, F.expr("array(struct(0 AS start, size(__pieces) AS end))")).otherwise(F.col("__cut")))
+    left = cut.withColumn("__left", F.when(F.size("__cut") > 0, F.expr(without_parts(f"`{text}`"))))
     gone = F.regexp_count(text, F.lit(full)) - F.regexp_count("__left", F.lit(full))
     return (left.withColumn("removed_lines", F.coalesce(gone, F.lit(0))).withColumn(text, F.coalesce("__left", text))
             .select(*keyed.drop("__key").columns, "removed_lines"))

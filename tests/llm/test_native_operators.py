@@ -120,6 +120,30 @@ def test_long_passages_on_one_or_two_lines_go(spark):
     assert kept[1] == docs[0][1] and kept[2] == "three\nfour" and kept[3] == "" and kept[5] == "five\nsix" and kept[7] == other
 
 
+def without_repeated_runs(docs: list[tuple]) -> dict:
+    """Plain version for texts of one line: every run of 51 words seen before goes, but not where it overlaps its own first occurrence."""
+    seen, expected = {}, {}
+    for i, text in docs:
+        words, gone = text.split(), set()
+        for at in range(len(words) - 50):
+            doc, first = seen.setdefault(tuple(words[at:at + 51]), (i, at))
+            if (doc, first) != (i, at):
+                gone |= set(range(max(at, first + 51) if doc == i else at, at + 51))
+        expected[i] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    return expected
+
+
+def test_passages_repeated_within_one_text_go(spark):
+    """Made-up words: texts with a passage of their own twice, and texts that repeat a few words over and over."""
+    docs = []
+    for i in range(40):
+        passage, apart = [f"p{i}x{j}" for j in range(45 + i % 12)], [f"a{i}x{j}" for j in range(i % 7)]
+        docs.append((i, " ".join(["start", *passage, *apart, *passage, "end"])))
+        docs.append((100 + i, " ".join([f"r{i}x{j % (i + 1)}" for j in range(49 + 2 * i)])))
+    rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"], "text").collect()
+    assert {r.doc_id: r.text for r in rows} == without_repeated_runs(docs)
+
+
 def test_passages_within_longer_lines_go(spark):
     """Made-up words: runs of 40 to 70 words that several texts share, at any place in their lines, against all runs of 51 words."""
     rng = random.Random(4)
@@ -131,14 +155,7 @@ def test_passages_within_longer_lines_go(spark):
             at = rng.randrange(len(words) + 1)
             words[at:at] = rng.choice(shared)
         docs.append((i, " ".join(words)))
-    seen, expected = {}, {}
-    for i, text in docs:
-        words, gone = text.split(), set()
-        for at in range(len(words) - 50):
-            doc, first = seen.setdefault(tuple(words[at:at + 51]), (i, at))
-            if (doc, first) != (i, at):
-                gone |= set(range(max(at, first + 51) if doc == i else at, at + 51))
-        expected[i] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    expected = without_repeated_runs(docs)
     rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"], "text").collect()
     assert {r.doc_id: r.text for r in rows} == expected and sum(expected[i] != text for i, text in docs) > 20
 
