@@ -382,9 +382,9 @@ def passage_index_build(spark: SparkSession, tables: str, root: str | None = Non
 
 def question_neighbours(spark: SparkSession, tables: str, k: int = K, root: str | None = None) -> DataFrame:
     """The passages most similar to every benchmark question, found through inverted lists."""
-    questions = embed_text(read_table(spark, tables, "benchmark").select((-F.col("item_id").cast("bigint") - 1).alias("id"), "text"), "text")
+    questions = embed_text(read_table(spark, tables, "benchmark").select((-F.col("item_id").cast("bigint") - 1).alias("id"), "text"), "text").checkpoint()
     lists = InvertedLists(spark, root or work_dir(spark, "passage_lists"))
-    lists.build(build_index(read_table(spark, tables, "documents"), "doc_id", "text"), "id", "embedding")
+    lists.build(build_index(read_table(spark, tables, "documents"), "doc_id", "text").checkpoint(), "id", "embedding")
     return lists.search(questions, "id", "embedding", k).select((-F.col("query_id") - 1).alias("item_id"), "rank", F.col("vec_id").alias("doc_id"), "similarity")
 
 
