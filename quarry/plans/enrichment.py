@@ -193,6 +193,52 @@ def opinions_with_sales(opinions: DataFrame, staff: DataFrame, sales: DataFrame)
                     F.try_divide(F.col("SALES_REG_DLRS").cast("double"), F.col("SALES_UNITS").cast("double")).alias("regular_price"))
 
 
+def opinions_by_store(opinions: DataFrame, staff: DataFrame) -> DataFrame:
+    """Every opinion of a known employee with that employee's store."""
+    emp = staff.select(F.col("EMP_ID").alias("Employee_ID"), F.col("LOC_ID").alias("store_id")).distinct()
+    return opinions.join(emp, "Employee_ID").select("store_id", F.col("Item_ID").alias("item_id"), "opinion_id",
+                                                    F.lower(strip_ws("opinion")).alias("opinion"), "comment", "Start_Date", "End_Date")
+
+
+def restock_summary(opinions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per store and item with an opinion: how many, the main one, and the sales in the periods they cover.
+
+    Sales are summed per day before they meet the periods, so a busy item
+    brings one row a day, and a day counts once however many periods hold it.
+    """
+    key = ["store_id", "item_id"]
+    votes = opinions.groupBy(*key, "opinion").count()
+    told = votes.groupBy(*key).agg(F.sum("count").alias("opinions"), F.min(F.when(F.col("opinion").isNotNull(), F.struct((-F.col("count")).alias("n"), "opinion"))).alias("main"))
+    days = (sales.select(strip_ws("STR_ID").alias("store_id"), F.col("SKU_NBR").alias("item_id"), parse_compact_date("TM_DIM_KY_DTE").alias("day"),
+                         "SALES_UNITS", "BOH_UNITS", (F.col("SALES_REG_DLRS") - F.col("SALES_NET_DLRS")).alias("discount"))
+            .where("day IS NOT NULL").groupBy(*key, "day")
+            .agg(F.count("*").alias("rows"), F.sum("SALES_UNITS").alias("units"), F.sum("discount").alias("discount"),
+                 F.sum("BOH_UNITS").alias("on_hand"), F.count("BOH_UNITS").alias("counted")))
+    periods = opinions.where("End_Date >= Start_Date").select(*[F.col(k).alias(f"of_{k}") for k in key], "Start_Date", "End_Date").distinct()
+    covered = days.join(periods, (F.col("store_id") == F.col("of_store_id")) & (F.col("item_id") == F.col("of_item_id"))
+                        & F.col("day").between(F.col("Start_Date"), F.col("End_Date")), "left_semi")
+    sold = covered.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("rows", "units", "discount", "on_hand", "counted")])
+    whole = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return told.join(sold, key, "left").select(
+        *key, "opinions", F.col("main.opinion").alias("main_opinion"), whole("rows").alias("sales_rows"), whole("units").alias("units_sold"),
+        F.round(F.coalesce("discount", F.lit(0.0)), 2).alias("discount_dollars"), F.try_divide(F.col("on_hand").cast("double"), "counted").alias("mean_on_hand"))
+
+
+def write_store_reports(summary: DataFrame, opinions: DataFrame, path: str) -> None:
+    """One text file per store under ``path/store_id=<id>/``, replacing all earlier reports.
+
+    Each item has a line of figures, then a line per opinion with its period and comment.
+    """
+    text = lambda c: F.coalesce(F.regexp_replace(F.col(c).cast("string"), r"\s+", " "), F.lit("-"))
+    figures = F.format_string("Item %s: %s (%s opinions), %s sold, %s discount, %s on hand", text("item_id"), text("main_opinion"), text("opinions"),
+                              text("units_sold"), text("discount_dollars"), F.coalesce(F.round("mean_on_hand", 1).cast("string"), F.lit("-")))
+    told = F.format_string("  %s to %s: %s. %s", text("Start_Date"), text("End_Date"), text("opinion"), text("comment"))
+    lines = (summary.select("store_id", "item_id", F.lit(None).cast("bigint").alias("opinion_id"), figures.alias("value"))
+             .unionByName(opinions.select("store_id", "item_id", F.col("opinion_id").cast("bigint"), told.alias("value"))))
+    (lines.repartition("store_id").sortWithinPartitions("store_id", "item_id", F.col("opinion_id").asc_nulls_first()).select("store_id", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("store_id").text(path))
+
+
 # ---- queries over a tables folder -------------------------------------------------
 
 
@@ -222,6 +268,14 @@ def opinion_report(spark: SparkSession, tables: str) -> DataFrame:
                                read_table(spark, tables, "store_sku_days"))
 
 
+def store_restock_review(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """What the staff says about each item beside how it sells, with a written report for every store manager."""
+    opinions = opinions_by_store(read_table(spark, tables, "staff_opinions"), read_table(spark, tables, "store_staff")).checkpoint()
+    summary = restock_summary(opinions, read_table(spark, tables, "store_sku_days")).checkpoint()
+    write_store_reports(summary, opinions, out_dir or work_dir(spark, "restock_reports"))
+    return summary
+
+
 # ---- the same results as DuckDB statements ---------------------------------------
 
 _US_DATE = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND trim({c}) <> '9/9/9999' THEN try_strptime(trim({c}), '%m/%d/%Y')::DATE END"
@@ -323,3 +377,18 @@ FROM staff_opinions o JOIN emp ON emp.EMP_ID = o.Employee_ID
 JOIN s ON s.store_id = emp.LOC_ID AND s.SKU_NBR = o.Item_ID
 WHERE s.sale_date BETWEEN o.Start_Date AND o.End_Date
 """
+
+STORE_RESTOCK_REVIEW_SQL = r"""
+WITH emp AS (SELECT DISTINCT EMP_ID, LOC_ID FROM store_staff),
+o AS (SELECT emp.LOC_ID AS store_id, Item_ID AS item_id, lower(regexp_replace(opinion, '^\s+|\s+$', '', 'g')) AS opinion, Start_Date, End_Date
+      FROM staff_opinions JOIN emp ON EMP_ID = Employee_ID),
+votes AS (SELECT store_id, item_id, opinion, count(*) AS n FROM o GROUP BY ALL),
+told AS (SELECT store_id, item_id, sum(n)::BIGINT AS opinions, first(opinion ORDER BY n DESC, opinion) AS main_opinion FROM votes GROUP BY ALL),
+s AS (SELECT regexp_replace(STR_ID, '^\s+|\s+$', '', 'g') AS store_id, SKU_NBR AS item_id,
+        CASE WHEN regexp_full_match(TM_DIM_KY_DTE, '[0-9]{8}') THEN try_strptime(TM_DIM_KY_DTE, '%Y%m%d')::DATE END AS day,
+        SALES_UNITS, BOH_UNITS, SALES_REG_DLRS - SALES_NET_DLRS AS discount FROM store_sku_days),
+c AS (SELECT * FROM s WHERE EXISTS (SELECT 1 FROM o WHERE o.store_id = s.store_id AND o.item_id = s.item_id AND s.day BETWEEN o.Start_Date AND o.End_Date))
+SELECT store_id, item_id, any_value(opinions) AS opinions, any_value(main_opinion) AS main_opinion, count(c.day) AS sales_rows,
+  coalesce(sum(SALES_UNITS), 0)::BIGINT AS units_sold, round(coalesce(sum(discount), 0), 2) AS discount_dollars, avg(BOH_UNITS) AS mean_on_hand
+FROM told LEFT JOIN c USING (store_id, item_id) GROUP BY store_id, item_id
+"""

@@ -53,6 +53,29 @@ def seasonal_profile(counts: DataFrame) -> DataFrame:
     return box_stats(long, ["grouping", "group_key"], "logins", with_mean=True)
 
 
+def weekly_forecast(counts: DataFrame, weeks: int = 4, reach: int = 2) -> DataFrame:
+    """Counts and forecasts for the last seven dates with logins and the seven after them, one row per 15 minutes.
+
+    An interval is expected to have the mean count of the same time in the
+    ``weeks`` weeks before, taken over ``reach`` intervals on either side.  The
+    last known week is forecast from what came before it, which shows how far to trust the next.
+    """
+    width = F.expr("interval 15 minutes")
+    span = counts.agg(F.date_trunc("day", F.min("bucket_start")).cast("timestamp_ntz").alias("first"),
+                      F.date_trunc("day", F.max("bucket_start")).cast("timestamp_ntz").alias("last")).where("last IS NOT NULL")
+    grid = span.select("*", F.explode(F.expr("sequence(last - interval 6 days, last + interval 8 days - interval 15 minutes, interval 15 minutes)")).alias("bucket_start"))
+    future = F.col("bucket_start") >= F.col("last") + F.expr("interval 1 day")
+    grid = grid.withColumn("future", future).withColumn("known_to", F.expr("if(future, last + interval 1 day, last - interval 6 days)"))
+    sources = grid.select("bucket_start", "first", "known_to", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week"))
+    sources = sources.select("*", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("step"))
+    earlier = F.col("bucket_start") - F.expr("interval 7 days") * F.col("week") + width * F.col("step")
+    sources = sources.withColumn("source", earlier).where((F.col("source") >= F.col("first")) & (F.col("source") < F.col("known_to")))
+    past = sources.join(counts.select(F.col("bucket_start").alias("source"), "logins"), "source", "left")
+    expected = past.groupBy("bucket_start").agg(F.avg(F.coalesce("logins", F.lit(0))).alias("forecast"))
+    return (grid.join(counts, "bucket_start", "left").join(expected, "bucket_start", "left")
+            .select("bucket_start", F.when(~F.col("future"), F.coalesce("logins", F.lit(0))).alias("logins"), F.coalesce("forecast", F.lit(0.0)).alias("forecast")))
+
+
 def positioned(counts: DataFrame) -> DataFrame:
     """Adds 1-based ``pos`` in time order.
 
@@ -142,6 +165,11 @@ def login_seasonal_profile(spark: SparkSession, tables: str) -> DataFrame:
     return seasonal_profile(bucket_counts(read_logins(spark, tables)))
 
 
+def login_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected logins of the coming week, for planning capacity, beside a forecast of the week just past."""
+    return weekly_forecast(bucket_counts(read_logins(spark, tables)).checkpoint())
+
+
 def login_acf(spark: SparkSession, tables: str, nlags: int = MAX_LAG) -> DataFrame:
     return acf(positioned(bucket_counts(read_logins(spark, tables))), nlags=nlags)
 

@@ -9,7 +9,7 @@ models expand the maps to a bounded, caller-chosen list of levels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import calendar_columns
@@ -47,6 +47,25 @@ def attribute_profile(lines: DataFrame, columns: list[str], customer: str = "cus
                                                     F.countDistinct(customer).alias("customers"))
 
 
+def cohort_months(lines: DataFrame) -> DataFrame:
+    """Per month of first order and every month since: how many of its customers ordered, and what they spent.
+
+    Lines are summed per customer and month first; what follows grows with
+    customers and months, not with lines.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    spent = lines.distinct().groupBy("customer_id", month).agg(F.sum("revenue").alias("revenue"))
+    spent = spent.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active = spent.groupBy("cohort_month", "month").agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue")).checkpoint()
+    sizes = active.where("month = cohort_month").select("cohort_month", F.col("active").alias("customers"))
+    last = F.lit(active.agg(F.max("month")).first()[0]).cast("date")
+    months = sizes.select("cohort_month", "customers", F.explode(F.sequence("cohort_month", last, F.expr("interval 1 month"))).alias("month"))
+    held = F.coalesce("active", F.lit(0))
+    return months.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "customers", held.alias("active"),
+        (held / F.col("customers")).alias("retention"), F.round(F.coalesce("revenue", F.lit(0.0)), 2).alias("revenue"))
+
+
 # ---- queries over a tables folder -------------------------------------------------
 
 
@@ -64,6 +83,11 @@ def order_lines_profile(spark: SparkSession, tables: str) -> DataFrame:
                              ["category_name", "product_name", "order_sequence"])
 
 
+def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the customers won in a month come back, for judging campaigns by the customers they brought."""
+    return cohort_months(read_table(spark, tables, "order_lines"))
+
+
 # ---- the same results as DuckDB statements ---------------------------------------
 
 _CAL = """
@@ -107,3 +131,14 @@ WITH l AS (
 SELECT column_name, value, count(*)::BIGINT AS rows, count(DISTINCT customer_id)::BIGINT AS customers
 FROM l GROUP BY ALL
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+m AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS month, revenue,
+        date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month FROM l),
+c AS (SELECT cohort_month, count(DISTINCT customer_id) AS customers FROM m GROUP BY 1),
+g AS (SELECT cohort_month, customers, unnest(generate_series(cohort_month, (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month FROM c)
+SELECT g.cohort_month, datediff('month', g.cohort_month, g.month)::INT AS months_since, any_value(customers) AS customers,
+  count(DISTINCT customer_id) AS active, count(DISTINCT customer_id) / any_value(customers) AS retention, round(coalesce(sum(revenue), 0), 2) AS revenue
+FROM g LEFT JOIN m USING (cohort_month, month) GROUP BY g.cohort_month, g.month
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_compact_date, quarter_end, quarter_label
 from quarry.operators import clustering, vectors
+from quarry.plans.extracts import read_sales, typed_sales, validation_reason
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
@@ -86,6 +87,25 @@ def feature_matrix(sales: DataFrame, measure: str = "sum", **selection) -> tuple
     return vectors.dense_vectors(cells, "store_id", "feature", "value", levels), levels
 
 
+def assortment_gaps(sales: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Products that a store never sold though at least half of the other stores of its cluster did.
+
+    ``sales`` has ``store_id``, ``sku_nbr``, ``sales_units`` and ``net_dollars``.  Each product keeps the
+    list of the cluster's stores that sold it; the rest of the cluster lacks it.  Both lists
+    are no longer than the store list, and since half of the stores sold what
+    is reported, the result stays within twice the sold pairs.
+    """
+    sold = (sales.where("sales_units > 0").groupBy("store_id", "sku_nbr")
+            .agg(F.sum("sales_units").alias("units"), F.sum(F.coalesce("net_dollars", F.lit(0.0))).alias("dollars")))
+    offered = (sold.join(clusters, "store_id").groupBy("cluster", "sku_nbr")
+               .agg(F.collect_list("store_id").alias("sellers"), F.sum("units").alias("units"), F.sum("dollars").alias("dollars")))
+    members = clusters.groupBy("cluster").agg(F.collect_list("store_id").alias("members"))
+    peers, selling = F.size("members") - 1, F.size("sellers")
+    return (offered.join(members, "cluster").where(2 * selling >= peers)
+            .select(F.explode(F.array_except("members", "sellers")).alias("store_id"), "sku_nbr", peers.cast("bigint").alias("peers"),
+                    selling.cast("bigint").alias("peers_selling"), (F.col("units") / selling).alias("mean_peer_units"), (F.col("dollars") / selling).alias("mean_peer_dollars")))
+
+
 # ---- queries over a tables folder -------------------------------------------------
 
 
@@ -256,6 +276,12 @@ def store_ward_tree_approx(spark: SparkSession, tables: str, micro_clusters: int
     return merges.withColumn("store_id", F.lit(None).cast("string")).unionByName(leaves)
 
 
+def store_assortment_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Products that each store could add because similar stores sell them."""
+    raw = read_sales(spark, tables)
+    return assortment_gaps(typed_sales(raw.where(validation_reason(raw).isNull())), store_clusters(spark, tables).checkpoint())
+
+
 def revenue_json_export(spark: SparkSession, tables: str, out_dir: str | None = None,
                         max_records: int = 100_000) -> DataFrame:
     """Write the quarter revenue rows as JSON lines, at most ``max_records`` per file; read them back."""

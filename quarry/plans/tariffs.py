@@ -27,7 +27,7 @@ from quarry.functions.text import description_words
 from quarry.operators.linear import HingeModel, fit_hinge
 from quarry.operators.tfidf import TfidfModel, fit_tfidf
 from quarry.session import work_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, union_sources
 
 SKIPPED_CHAPTERS = ("77",)
 CAP = 625
@@ -98,6 +98,28 @@ def training_set(clean: DataFrame) -> DataFrame:
         "label", "draw", "line_id", "split", "code", "clean_text")
 
 
+def description_register(clean: DataFrame) -> DataFrame:
+    """Per cleaned description: its usual code, how many codes and lines it has, and whether reviewers marked it poor.
+
+    Curated lines decide the code; public ones do where no curated line has the description.
+    """
+    lines = clean.where("clean_text <> ''")
+    curated = F.col("source") == "curated"
+    counted = lines.groupBy("clean_text", "code").agg(F.count_if(curated).alias("curated"), F.count_if(~curated).alias("public"),
+                                                      F.max((curated & F.col("review").eqNullSafe("poor")).cast("int")).alias("poor"))
+    usual = lambda c: F.min(F.struct((-F.col(c)).alias("n"), "code")).getField("code")
+    return counted.groupBy("clean_text").agg(
+        F.when(F.sum("curated") > 0, usual("curated")).otherwise(usual("public")).alias("code"), F.count("*").alias("codes"),
+        F.sum("curated").alias("curated_lines"), F.sum("public").alias("public_lines"), F.max("poor").alias("poor"))
+
+
+def register_deliveries(deliveries: dict[str, DataFrame], path: str) -> DataFrame:
+    """Writes the deliveries as one table with their source, and returns the register of its descriptions."""
+    combined = union_sources(deliveries)
+    combined.write.mode("overwrite").parquet(path)
+    return description_register(clean_lines(combined.sparkSession.read.parquet(path)))
+
+
 # ---- model -------------------------------------------------------------------
 
 

@@ -58,3 +58,16 @@ def read_login_events(spark: SparkSession, root: str) -> DataFrame:
     """One ``login_time`` per entry of the array in every (multi-line) JSON file below the folder."""
     files = spark.read.schema("login_time array<string>").option("multiLine", True).option("recursiveFileLookup", True).json(root)
     return files.select(F.explode("login_time").alias("text")).select(F.col("text").cast("timestamp_ntz").alias("login_time"))
+
+
+def read_headerless(spark: SparkSession, root: str, schema: str, wanted: Sequence[str], sep: str = "\t") -> DataFrame:
+    """The wanted columns of UTF-8 files without header lines below the folder.
+
+    ``schema`` declares the names and types of all fields by position.  Nothing
+    is quoted or trimmed; empty fields, and numbers that can't be read, are NULL.
+    """
+    types = {field.name: (i, field.dataType) for i, field in enumerate(StructType.fromDDL(schema))}
+    fields = F.split("value", re.escape(sep), -1)
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root).select(fields.alias("fields"))
+    value = lambda i: F.nullif(F.get("fields", F.lit(i)), F.lit(""))
+    return lines.select(*[value(types[name][0]).try_cast(types[name][1]).alias(name) for name in wanted])

@@ -8,6 +8,7 @@ Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,3 +32,11 @@ def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
     """Register each table as a temporary view under its own name."""
     for name in names:
         read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
+def union_sources(tables: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """All rows of the tables with the name of each row's table in ``tag``; columns a table lacks are NULL."""
+    first, *others = [df.withColumn(tag, F.lit(name)) for name, df in tables.items()]
+    for df in others:
+        first = first.unionByName(df, allowMissingColumns=True)
+    return first
