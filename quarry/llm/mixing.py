@@ -71,10 +71,12 @@ def mix_sources(df: DataFrame, source: str, size: str, quality: str, ties: list[
     """
     results = ("source_size", "target", "copies")
     keyed = (df.drop(*(c for c in results if c not in (source, size, quality))).withColumn("__source", null_safe_key(source))
-             .withColumn("__key", F.lit(1.0) - F.pow(F.lit(1.0) - hash_unit(seed, *ties), F.lit(1.0) / F.col(quality))))
+             .withColumn("__key", -F.log1p(-hash_unit(seed, *ties)) / F.col(quality)))
     targets = source_targets(keyed.groupBy("__source").agg(F.first(source).alias("source_name"), F.sum(size).alias("source_size")),
                              weights, max_epochs)
-    placed = running_total(keyed, "__source", "__key", size, "__before", ties)
+    # Quality only shifts the logarithm of an exponential key, so slots of equal width in it hold at most 0.15 % of a source's rows.
+    slot = F.coalesce(F.floor(F.log(F.col("__key")) * 256), F.lit(-1_000_000))
+    placed = running_total(keyed, "__source", "__key", size, "__before", ties, slot=slot)
     drawn = (F.col("__before") + F.col(size) / 2 <= F.col("__budget")) & (F.col("__budget") > 0)
     return (placed.join(targets, "__source")
             .withColumn("copies", F.least(F.col("__epochs") + F.when(drawn, 1).otherwise(0), F.lit(max_epochs)).cast("int"))

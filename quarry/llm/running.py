@@ -23,14 +23,17 @@ def null_safe_key(c: str | Column) -> Column:
     return F.when(c.isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), c.cast("string")))
 
 
-def running_total(df: DataFrame, group: str, order: str, value: str, result: str, ties: list[str], slots: int = 1024) -> DataFrame:
+def running_total(df: DataFrame, group: str, order: str, value: str, result: str, ties: list[str], slots: int = 1024,
+                  slot: Column | None = None) -> DataFrame:
     """Adds ``result``: the sum of ``value`` over the rows before this one in its group.
 
     ``group`` is never NULL, ``order`` lies in [0, 1) and is spread over it, and
     ``ties`` order the rows that share it.  Rows equal in all of these follow
-    each other in any order.  A slot holds about 1/``slots`` of its group.
+    each other in any order.  A slot holds about 1/``slots`` of its group.  For
+    an order with another spread, ``slot`` gives each row's slot and never falls as the order rises.
     """
-    slotted = df.withColumn("__slot", F.least(F.floor(F.col(order) * slots), F.lit(slots - 1)).cast("int"))
+    even = F.least(F.floor(F.col(order) * slots), F.lit(slots - 1))
+    slotted = df.withColumn("__slot", (even if slot is None else slot).cast("int"))
     before = Window.partitionBy(group).orderBy("__slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (slotted.groupBy(group, "__slot").agg(F.sum(value).alias("__total"))
                .select(group, "__slot", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset")))

@@ -202,3 +202,38 @@ def test_versions_of_a_license_are_told_apart(spark):
     df = spark.createDataFrame([(i, f"{pad} {notice} {pad}") for i, (_, notice) in docs], "doc_id long, text string")
     found = sorted((r.doc_id, r.license) for r in scan_notices(df, ["doc_id"], "text", notice_table(spark)).collect())
     assert found == [(i, name) for i, (name, _) in docs] and {"GPL-2.0", "LGPL-2.1", "ISC"} <= {name for _, name in found}
+
+
+def test_common_wordings_of_notices(spark):
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    told = [("GPL-2.0", f"{gpl} version 2 as published by the Free Software Foundation."), ("GPL-1.0-or-later", f"{gpl}. It comes without warranty."),
+            ("GPL-2.0", f"{gpl} as published by the Free Software Foundation; version 2 of the License."), ("MIT", "This tool is licensed under the MIT License."),
+            ("Apache-2.0", "It is licensed under the Apache License 2.0.")]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(told)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in scan_notices(df, ["doc_id"], "text", notice_table(spark)).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(told)]
+
+
+@pytest.mark.parametrize("quality", [0.1, 0.5, 1.0])
+def test_slots_of_a_draw_stay_small(spark, quality, monkeypatch):
+    """Each slot is sorted in one task, whatever the quality of a source's texts."""
+    from quarry.llm import mixing
+
+    seen = []
+    total = mixing.running_total
+    monkeypatch.setattr(mixing, "running_total", lambda df, *a, slot, **k: seen.append(df.groupBy(slot.alias("s")).count()) or total(df, *a, slot=slot, **k))
+    df = spark.range(100_000).selectExpr("id AS doc_id", "'a' AS source", "1L AS size", f"{quality}D AS quality")
+    mix_sources(df, "source", "size", "quality", ["doc_id"])
+    assert seen[0].agg({"count": "max"}).first()[0] < 300
+
+
+def test_the_draw_follows_the_keys(spark):
+    """Where half of a source is taken, it is the half with the smallest exponential keys."""
+    from pyspark.sql import functions as F
+    from quarry.llm.running import hash_unit
+
+    df = spark.range(3_000).selectExpr("id AS doc_id", "if(id < 2000, 'b', 'a') AS source", "1L AS size", "0.1D + (id % 10) / 11D AS quality")
+    rows = (mix_sources(df, "source", "size", "quality", ["doc_id"]).where("source = 'b'")
+            .select("copies", "target", (-F.log1p(-hash_unit(17, "doc_id")) / F.col("quality")).alias("key")).collect())
+    order = [r.copies for r in sorted(rows, key=lambda r: r.key)]
+    assert order == sorted(order, reverse=True) and abs(sum(order) - rows[0].target) <= 1 and len(set(order)) == 2
