@@ -119,7 +119,7 @@ class Lexicon(dict):
 
 
 def count_hits(text: str | None, lexicon: Lexicon) -> tuple[int, int, int, int]:
-    """Exact and misspelled terms outside quotations, then within them, up to 9 each."""
+    """Exact and misspelled terms outside quotations, then within them."""
     if len(lexicon) > REMEMBERED:
         lexicon.clear()
     words = (text or "").lower().split()
@@ -132,7 +132,7 @@ def count_hits(text: str | None, lexicon: Lexicon) -> tuple[int, int, int, int]:
                 marks = sum(word.count(mark) for word in near for mark in QUOTE_MARKS)
                 quoted = marks >= 2 or (marks and words[at][0] in QUOTE_MARKS) or any(word.strip(EDGES) in REPORTING for word in near)
                 counts[verdict - 1 + 2 * bool(quoted)] += 1
-    return tuple(min(c, 9) for c in counts)
+    return tuple(counts)
 
 
 @dataclass

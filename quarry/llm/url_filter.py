@@ -1,12 +1,15 @@
 """Filtering web pages by their URL: host rules first, then a weighted vocabulary.
 
-An Aho-Corasick automaton finds all vocabulary terms in one pass over the URL.
+An Aho-Corasick automaton finds all vocabulary terms in one pass over the URL up
+to its query string, whose parameters say how a page was reached, not what it is.
 A hit counts if no letter or digit adjoins it.  One strict term rejects a
 URL; soft terms, harmless alone, reject it when several different ones occur.
 """
 
 from __future__ import annotations
 
+import re
+
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +18,15 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 #: Terms that no wanted page has in its address.
-STRICT_TERMS = ("camgirls", "escorts", "hardcore-sex", "hentai", "jackpot-casino", "link-farm", "milf", "porn", "porno", "sexcam",
-                "spam-farm", "torrentz", "warez", "xxx")
+STRICT_TERMS = ("bestporn", "buy-viagra", "camgirl", "camgirls", "camsex", "cheap-viagra", "cumshot", "escorts", "freeporn", "gangbang", "hardcore-sex",
+                "hentai", "jackpot-casino", "link-farm", "livesex", "milf", "milfs", "nudes", "online-casino", "payday-loan", "payday-loans", "porn",
+                "porno", "pornos", "pornstar", "pornstars", "sexcam", "sexcams", "sexchat", "sexshop", "sextube", "spam-farm", "torrentz", "warez",
+                "xvideos", "xxx")
 #: Terms that are common in unwanted addresses, but have harmless uses.
-SOFT_TERMS = ("adult", "bet", "bets", "bonus", "casino", "cheap", "crack", "dating", "erotic", "free", "gambling", "hot", "keygen", "live", "loans",
-              "nude", "pharmacy", "pills", "poker", "sex", "slots", "spam", "teen", "viagra", "webcam", "win", "x")
+SOFT_TERMS = ("adult", "adults", "babes", "bet", "bets", "betting", "bingo", "bonus", "cam", "cams", "casino", "casinos", "cheap", "cialis", "crack",
+              "cracked", "dating", "erotic", "erotica", "escort", "fetish", "free", "gambling", "girls", "hookup", "hot", "jackpot", "keygen", "lesbian",
+              "live", "loan", "loans", "lottery", "naked", "nude", "payday", "pharmacy", "pills", "poker", "replica", "roulette", "serial", "sex", "sexy",
+              "singles", "slot", "slots", "spam", "teen", "teens", "torrent", "torrents", "viagra", "webcam", "webcams", "win", "x")
 SOFT_LIMIT = 2
 #: Host and path prefix with the verdict for the host and its subdomains.
 HOST_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -56,8 +63,8 @@ def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasic
 
 
 def count_terms(url: str | None, automaton: ahocorasick.Automaton) -> tuple[int, int]:
-    """Strict hits, and different soft terms hit, in the lower-cased URL; soft terms within a strict hit don't count apart."""
-    text = (url or "").lower()
+    """Strict hits, and different soft terms hit, in the lower-cased URL before its first ``?`` or ``#``."""
+    text = re.split("[?#]", url or "", maxsplit=1)[0].lower()
     strict, soft = 0, set()
     if len(automaton):
         for end, (kind, term) in automaton.iter(text):

@@ -24,7 +24,7 @@ QUERY_BLOCK_ROWS = 4_096
 TREES = 32
 SIGNS = 32
 #: Candidates that the trees of a block gather per query, counted once per tree, as a multiple of the block's vectors.
-GATHERED = 1.0
+GATHERED = 1.5
 
 
 class PrefixForest:
@@ -41,8 +41,12 @@ class PrefixForest:
         bits = (vectors @ self.planes > 0).reshape(len(vectors), self.trees, self.signs)
         return bits @ (1 << np.arange(self.signs - 1, -1, -1, dtype=np.int64))
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> np.ndarray:
-        """A mask of queries by vectors: all that share the longest prefix length at which the trees hold ``wanted`` together."""
+    def candidates(self, queries: np.ndarray, wanted: int, different: int = 1) -> np.ndarray:
+        """A mask of queries by vectors: all that share the longest prefix length at which the trees hold ``wanted`` together.
+
+        Trees may all hold the same few vectors.  Queries with fewer than
+        ``different`` ones ascend further, up to the roots, where all are held.
+        """
         strings = self.strings(queries)
         low, high = np.zeros((2, len(queries), self.trees), np.int64)
         ascending = np.ones(len(queries), bool)
@@ -59,6 +63,9 @@ class PrefixForest:
             order = self.order[:, tree]
             for row, (a, b) in enumerate(zip(low[:, tree], high[:, tree])):
                 mask[row, order[a:b]] = True
+        short = mask.sum(axis=1) < min(different, len(self.order))
+        if short.any():
+            mask[short] = self.candidates(queries[short], 2 * wanted, different)
         return mask
 
 
@@ -67,7 +74,7 @@ def block_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     forest, found = PrefixForest(vectors), []
     wanted = max(int(GATHERED * len(ids)), 4 * k)
     for at in range(0, len(queries), 512):
-        mask = forest.candidates(queries[at:at + 512], wanted) & (query_ids[at:at + 512, None] != ids)
+        mask = forest.candidates(queries[at:at + 512], wanted, 4 * k) & (query_ids[at:at + 512, None] != ids)
         rough = np.where(mask, queries[at:at + 512] @ vectors.T, -np.inf)
         kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
         # The matrix product rounds by position; what may be among the best is scored again, alike for equal vectors.

@@ -252,3 +252,44 @@ def test_one_short_vector_drops_no_others(spark):
     rows = [(0, [1.0])] + [(i, [1.0, float(i)]) for i in range(1, 6)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
     assert {r.query_id for r in nearest(df, df, 2).collect()} == {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_forest_finds_nine_of_ten_neighbours(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "embeddings.parquet")
+    vectors = spark.read.parquet(path).where("embedding IS NOT NULL AND size(embedding) = 64 AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+                                             " AND exists(embedding, x -> x <> 0)").dropDuplicates(["vec_id"])
+    rows = vectors.select("vec_id", "embedding").toPandas()
+    ids, held = rows.vec_id.to_numpy(), np.stack(rows.embedding).astype(float)
+    asked = ids % 20 == 0
+    scores = np.where(ids[asked][:, None] == ids, -np.inf, held[asked] @ held.T)
+    best = {q: set(ids[np.argsort(-s)[:20]]) for q, s in zip(ids[asked], scores)}
+    found = nearest(vectors.where("vec_id % 20 = 0"), vectors, 20).toPandas().groupby("query_id").vec_id.agg(set)
+    assert all(len(found[q]) == 20 for q in best)
+    assert sum(len(best[q] & found[q]) for q in best) >= 0.95 * 20 * len(best)
+
+
+def test_equal_vectors_do_not_crowd_out_others(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i * 3 + j, v) for i, v in enumerate(draw.standard_normal((20, 8)).tolist()) for j in range(3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r["count"] for r in nearest(df, df, 20).groupBy("query_id").count().collect()} == {20}
+
+
+def test_url_terms_equal_a_plain_search(spark):
+    from quarry.llm.url_filter import SOFT_TERMS, STRICT_TERMS
+
+    draw = random.Random(8)
+    parts = [*STRICT_TERMS[::3], *SOFT_TERMS[::3], "x", "news", "Porn", "expert", "2"]
+    urls = ["http://" + "".join(draw.choice(parts) + draw.choice(["", "-", "/", ".", "?q=", "#"]) for _ in range(draw.randrange(1, 7))) for _ in range(400)]
+    urls += ["http://shop.test/en/free?ref=x", None, ""]
+
+    def hits(url, terms):
+        text = (url or "").lower().split("?")[0].split("#")[0]
+        at = [(t, i) for t in terms for i in range(len(text)) if text.startswith(t, i)]
+        return [t for t, i in at if not text[max(0, i - 1):i].isalnum() and not text[i + len(t):i + len(t) + 1].isalnum()]
+
+    got = judge_urls(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "id long, url string"), "url", rules=()).collect()
+    for r in got:
+        strict, soft = hits(urls[r.id], STRICT_TERMS), set(hits(urls[r.id], SOFT_TERMS))
+        assert (r.strict_hits, r.soft_hits, r.verdict) == (len(strict), len(soft), "block" if strict or len(soft) >= 2 else "allow"), urls[r.id]
