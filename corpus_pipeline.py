@@ -42,8 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = docs.withColumns({"__size": word_count("text"), "__quality": prose_weight("text")})
-    mixed = mix_sources(sized, "source", "__size", "__quality", ["doc_id"]).where("copies > 0")
+    sized = docs.withColumns({"__size": word_count("text"), "__quality": prose_weight("text"), "__hash": F.xxhash64(*docs.columns)})
+    mixed = mix_sources(sized, "source", "__size", "__quality", ["doc_id", "__hash"]).where("copies > 0")
     return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
