@@ -31,6 +31,8 @@ from quarry.sources.tables import read_table
 BLOCK_WEIGHT, ROW_WEIGHT = 1 << 18, 64
 #: Columns summed before the bounds are looked at again.
 COLUMNS_AT_ONCE = 512
+#: Up to so many documents of groups, their 8-byte keys go to every task, so that only their texts are shuffled.
+SENT_KEYS = 1 << 21
 #: Words whose hash is remembered before all are forgotten.
 REMEMBERED = 500_000
 
@@ -196,6 +198,9 @@ def join_similar(df: DataFrame, doc_id: str, text: str, size: int = 5, percent:
     folder = work_dir(df.sparkSession, "ngram-blocks")
     grouped.join(row_blocks(grouped), "digest").select("digest", "copies", "blocks", "side", "holder.*").write.parquet(folder)
     routes = df.sparkSession.read.parquet(folder).withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
+    if routes.count() <= SENT_KEYS:
+        sought = routes.select(F.xxhash64("__id", "__hash").alias("__key"))
+        docs = docs.join(F.broadcast(sought), F.xxhash64("doc_id", "text_hash") == F.col("__key"), "left_semi")
     held = (docs.join(routes, (F.col("text_hash") == F.col("__hash")) & F.col("doc_id").eqNullSafe(F.col("__id")))
             .select("digest", "copies", "side", "text", F.explode("blocks").alias("block")))
 

@@ -52,6 +52,7 @@ def copies(rng: random.Random, groups: int, most: int) -> list[str]:
 @pytest.mark.parametrize("size, percent, block", [(3, 90, 1 << 18), (3, 90, 3000), (5, 80, 3000), (1, 50, 1 << 18)])
 def test_components_and_links_equal_all_pairs(spark, monkeypatch, size, percent, block):
     monkeypatch.setattr(ngram_join, "BLOCK_WEIGHT", block)
+    monkeypatch.setattr(ngram_join, "SENT_KEYS", 0 if size == 5 else 1 << 21)
     rng = random.Random(size + percent)
     docs = list(enumerate(copies(rng, 60, 12) + copies(rng, 2, 120)))
     docs += [(9000, None), (9001, " \n"), (9002, ""), (None, docs[7][1]), (None, "alone without id"), (9003, docs[7][1]), (9003, docs[7][1]), (9004, "Long " * 40_000)]
