@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,11 @@ from quarry.sources.tables import read_table
 
 TEST_SHARE, SPLIT_SEED, KEPT_FEATURES = 0.2, 42, 20
 KEYS = ["customer_id", "order_date"]
-#: Few, shallow and slow: longer boosting fits the noise of first orders and ranks new customers worse.
-BOOST_TREES, BOOST_DEPTH, BOOST_RATE, BOOST_SAMPLE = 5, 3, 0.01, 0.5
+#: Trees at most, depth and learning rate of the two ways to boost.
+BOOST_SETTINGS = {"deep": (200, 30, 0.5), "small": (5, 3, 0.01)}
+BOOST_SAMPLE = 0.5
+#: Parts of the training customers that end the boosting, and that choose between the settings.
+STOP_SHARE, CHOICE_SHARE = 0.15, 0.25
 
 
 def model_rows(lines: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -41,22 +45,52 @@ def readable(rows: DataFrame, lines: DataFrame, names: list[str]) -> dict[str, s
     return {n: f"revenue {levels[int(n[8:])]}" if n.startswith("revenue_") else n for n in names}
 
 
+def _labelled(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    scored = trees.score(model, rows.where("split = 'test'"))
+    return scored.select(*KEYS, "label", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
+
+
 def _predicted(spark: SparkSession, tables: str, classifier, folder: str) -> DataFrame:
     rows, names = model_rows(read_table(spark, tables, "order_lines"))
     model = trees.fit(classifier, rows.where("split = 'train'"), names)
     out = work_dir(spark, folder)
     model.write().save(f"{out}/model")
     spark.createDataFrame(trees.importances(model, names), "feature string, importance double").write.parquet(f"{out}/importances")
-    scored = trees.score(model, rows.where("split = 'test'"))
-    return scored.select(*KEYS, "label", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability")
+    return _labelled(model, rows)
 
 
 def repeat_purchase_forest(spark: SparkSession, tables: str) -> DataFrame:
     return _predicted(spark, tables, trees.random_forest(100, 5), "repeat_forest")
 
 
+def boosted_settings(rows: DataFrame, names: list[str]) -> dict[str, tuple[PipelineModel, float | None, float | None]]:
+    """Per setting its model, its area on training customers kept out of the fitting, and its area on the test customers.
+
+    Boosting ends before the last tree when one more no longer lowers the error on a
+    further part of the training customers.  An area is NULL where only one label occurs.
+    """
+    part = seeded_unit(SPLIT_SEED + 1, "customer_id")
+    train = rows.where("split = 'train'").withColumn("stop", part < STOP_SHARE)
+    choice = part >= 1 - CHOICE_SHARE
+    found = {}
+    for setting, (count, depth, rate) in BOOST_SETTINGS.items():
+        boosting = trees.boosted_trees(count, depth, rate, BOOST_SAMPLE).setParams(validationIndicatorCol="stop", validationTol=0.0)
+        model = trees.fit(boosting, train.where(~choice), names)
+        found[setting] = (model, *(roc_curve(trees.score(model, part_rows), "label", "probability").agg(F.first("auc", ignorenulls=True)).first()[0]
+                                   for part_rows in (train.where(choice), rows.where("split = 'test'"))))
+    return found
+
+
 def repeat_purchase_boosting(spark: SparkSession, tables: str) -> DataFrame:
-    return _predicted(spark, tables, trees.boosted_trees(BOOST_TREES, BOOST_DEPTH, BOOST_RATE, BOOST_SAMPLE), "repeat_boosting")
+    """Test customers scored by the better setting; the areas of both are written beside the model."""
+    rows, names = model_rows(read_table(spark, tables, "order_lines"))
+    found = boosted_settings(rows, names)
+    best = max(found, key=lambda setting: found[setting][1] or 0.0)
+    out = work_dir(spark, "repeat_boosting")
+    found[best][0].write().save(f"{out}/model")
+    spark.createDataFrame([(setting, chosen_by, test, setting == best) for setting, (_, chosen_by, test) in found.items()],
+                          "setting string, choice_auc double, test_auc double, used boolean").write.parquet(f"{out}/areas")
+    return _labelled(found[best][0], rows)
 
 
 def repeat_purchase_bagging(spark: SparkSession, tables: str) -> DataFrame:

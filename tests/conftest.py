@@ -29,6 +29,11 @@ def small_tables() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables() -> str:
     return os.path.join(data_root(), "odd")

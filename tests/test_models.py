@@ -45,12 +45,21 @@ def test_logit_of_two_groups(spark):
 
 
 def test_purchase_models_rank_better_than_chance(spark, tables):
-    for job in (repeat_purchase.repeat_purchase_forest, repeat_purchase.repeat_purchase_bagging, repeat_purchase.repeat_purchase_boosting):
+    for job in (repeat_purchase.repeat_purchase_forest, repeat_purchase.repeat_purchase_bagging):
         assert area(job(spark, tables)) > 0.55
     ranked = repeat_purchase.repeat_purchase_importance_refit(spark, tables).collect()
     assert abs(sum(r.importance for r in ranked) - 1) < 1e-3 and [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
 
 
+def test_boosting_takes_the_setting_that_ranks_better(spark, large_tables):
+    rows, names = repeat_purchase.model_rows(spark.read.parquet(f"{large_tables}/order_lines.parquet"))
+    found = repeat_purchase.boosted_settings(rows, names)
+    model, chosen_by, test = max(found.values(), key=lambda x: x[1])
+    assert set(found) == {"deep", "small"} and chosen_by == max(x[1] for x in found.values())
+    assert rows.where("split = 'test'").count() >= 2000 and test >= 0.55
+    assert [x[0].stages[-1].getNumTrees for x in found.values()] <= [200, 5]
+
+
 @pytest.mark.parametrize("model", ["neural", "boost_small"])
 def test_saved_paperless_models_score_alike(spark, tables, tmp_path, model):
     rows, names = paperless_models.model_rows(spark, tables)
