@@ -12,6 +12,7 @@ from quarry.functions.calendar import calendar_columns
 from quarry.functions.porter import stem
 from quarry.operators.evaluation import roc_curve
 from quarry.plans import logins, pose, tariffs
+from quarry.plans.papers import stem_tokens
 from quarry.plans.reviews import log_ratios
 from quarry.sources.delimited import read_lenient
 
@@ -24,6 +25,12 @@ def test_porter_published_examples():
     assert {w: stem(w) for w in pairs} == pairs
 
 
+def test_stems_in_token_order(spark):
+    docs = spark.createDataFrame([(1, ["motoring", "ponies", "ties", "agreed", "ponies"]), (2, [])], "doc_id long, tokens array<string>")
+    got = {r.doc_id: (r.stems, r.n_stems) for r in stem_tokens(docs).collect()}
+    assert got == {1: (["motor", "poni", "agre", "poni"], 4), 2: ([], 0)}
+
+
 def test_holidays_and_iso_week(spark):
     days = ["2014-01-01", "2014-01-20", "2014-05-26", "2014-07-04", "2014-11-27", "2014-12-25", "2014-12-29",
             "2015-07-03", "2016-12-26", "2014-03-03"]
