@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.calendar import calendar_columns
 from quarry.functions.porter import stem
 from quarry.operators.evaluation import roc_curve
-from quarry.plans import logins, pose, tariffs
-from quarry.plans.papers import stem_tokens
+from quarry.plans import logins, papers, pose, tariffs
 from quarry.plans.reviews import log_ratios
 from quarry.sources.delimited import read_lenient
 
@@ -27,10 +26,16 @@ def test_porter_published_examples():
 
 def test_stems_in_token_order(spark):
     docs = spark.createDataFrame([(1, ["motoring", "ponies", "ties", "agreed", "ponies"]), (2, [])], "doc_id long, tokens array<string>")
-    got = {r.doc_id: (r.stems, r.n_stems) for r in stem_tokens(docs).collect()}
+    got = {r.doc_id: (r.stems, r.n_stems) for r in papers.stem_tokens(docs).collect()}
     assert got == {1: (["motor", "poni", "agre", "poni"], 4), 2: ([], 0)}
 
 
+def test_every_document_has_its_stems(spark, small_tables):
+    cleaned = {r.doc_id: r.tokens for r in papers.paper_text_cleaning(spark, small_tables).collect()}
+    found = {r.doc_id: r.stems for r in papers.paper_stems(spark, small_tables).collect()}
+    assert found == {key: [s for s in map(stem, tokens) if len(s) >= 3] for key, tokens in cleaned.items()}
+
+
 def test_holidays_and_iso_week(spark):
     days = ["2014-01-01", "2014-01-20", "2014-05-26", "2014-07-04", "2014-11-27", "2014-12-25", "2014-12-29",
             "2015-07-03", "2016-12-26", "2014-03-03"]
