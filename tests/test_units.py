@@ -6,12 +6,13 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import calendar_columns
 from quarry.functions.porter import stem
 from quarry.operators.evaluation import roc_curve
-from quarry.plans import logins, papers, pose, tariffs
+from quarry.plans import logins, papers, pose, reviews, tariffs
 from quarry.plans.reviews import log_ratios
 from quarry.sources.delimited import read_lenient
 
@@ -36,6 +37,13 @@ def test_every_document_has_its_stems(spark, small_tables):
     assert found == {key: [s for s in map(stem, tokens) if len(s) >= 3] for key, tokens in cleaned.items()}
 
 
+@pytest.mark.parametrize("query, times", [("doc_term_counts", 1)])
+def test_results_clean_every_text_once(spark, small_tables, query, times):
+    """Term rows that a result needs more than once are kept, so reading the result does not clean the texts again for each."""
+    plan = getattr(reviews, query)(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == times
+
+
 def test_holidays_and_iso_week(spark):
     days = ["2014-01-01", "2014-01-20", "2014-05-26", "2014-07-04", "2014-11-27", "2014-12-25", "2014-12-29",
             "2015-07-03", "2016-12-26", "2014-03-03"]
