@@ -37,7 +37,7 @@ def test_every_document_has_its_stems(spark, small_tables):
     assert found == {key: [s for s in map(stem, tokens) if len(s) >= 3] for key, tokens in cleaned.items()}
 
 
-@pytest.mark.parametrize("query, times", [("doc_term_counts", 1), ("doc_term_stats", 0)])
+@pytest.mark.parametrize("query, times", [("doc_term_counts", 1), ("doc_term_stats", 0), ("ratio_naive_bayes", 1)])
 def test_results_clean_every_text_once(spark, small_tables, query, times):
     """Term rows that a result needs more than once are kept, so reading the result does not clean the texts again for each."""
     plan = getattr(reviews, query)(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
