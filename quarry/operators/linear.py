@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import seeded_hash
 
 #: Weights that a block of labels holds, documents that meet it in one task, and scores computed together.
-BLOCK_WEIGHTS, DOCUMENTS_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 50_000, 1_000_000
+BLOCK_WEIGHTS, DOCUMENTS_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 50_000, 100_000
 WEIGHT_SCHEMA = "label string, term string, w double, n bigint"
 
 

@@ -1,7 +1,10 @@
-"""Scoring by blocks of labels against a plain sum of weights."""
+"""Scoring by blocks of labels against a plain sum of weights, and what training and scoring hold at once."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.operators import linear
@@ -23,3 +26,24 @@ def test_blocks_choose_the_best_label(spark, monkeypatch, sizes):
     got = {r.doc: r.predicted for r in model.predict_all(keys, spark.createDataFrame([(*k, w) for k, w in features.items()], "doc long, term string, weight double"), "doc").collect()}
     score = lambda doc, label: bias[label] + sum(w * weights.get((label, t), 0) for (d, t), w in features.items() if d == doc)
     assert got == {doc: max((score(doc, label), label) for label in labels)[1] for doc in range(210)}
+
+
+def made_up_rows(labels: int, terms: int, docs: int) -> pd.DataFrame:
+    rng = np.random.default_rng(3)
+    texts = [[f"t{i}" for i in rng.choice(terms, 30, replace=False)] for _ in range(docs)]
+    return pd.DataFrame({"_key": np.arange(docs).astype(str), "_order": np.arange(docs), "label": [f"l{i % labels:03}" for i in range(docs)],
+                         "terms": texts, "weights": [[0.18] * 30] * docs})
+
+
+def test_scoring_memory_does_not_follow_the_documents():
+    docs = made_up_rows(300, 2_000, 2_000).rename(columns={"weights": "values"})
+    terms, weights = [f"t{i}" for i in range(2_000)], np.random.default_rng(4).normal(size=(300, 2_000))
+    labels = pd.DataFrame({"label": [f"l{i:03}" for i in range(300)], "bias": 0.0, "terms": [terms] * 300, "weights": list(weights)})
+    tracemalloc.start()
+    try:
+        found = linear.best_of_block(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    print("peak MB", peak / 1e6)
+    assert len(found) == 2_000 and peak < 400e6
