@@ -29,6 +29,8 @@ from quarry.functions.columns import seeded_hash
 
 #: Weights that a block of labels holds, documents that meet it in one task, and scores computed together.
 BLOCK_WEIGHTS, DOCUMENTS_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 50_000, 100_000
+#: Weights that a training task hands over at once.
+WEIGHTS_AT_ONCE = 200_000
 WEIGHT_SCHEMA = "label string, term string, w double, n bigint"
 
 
@@ -57,7 +59,7 @@ def _sgd_partition(labels: list[str], alpha: float, block_cells: int):
             terms_by_index[i] = t
         block = max(1, min(n_labels, block_cells // n_vocab))
         n_rows = len(rows)
-        out = []
+        out, held = [], 0
         for start in range(0, n_labels, block):
             stop = min(n_labels, start + block)
             W = np.zeros((stop - start, n_vocab))
@@ -82,7 +84,12 @@ def _sgd_partition(labels: list[str], alpha: float, block_cells: int):
                 out.append(pd.DataFrame({"label": lab, "term": terms_by_index[nz], "w": W[j, nz] * n_rows,
                                          "n": 0}))
                 out.append(pd.DataFrame({"label": [lab], "term": [None], "w": [b[j] * n_rows], "n": [n_rows]}))
-        yield pd.concat(out, ignore_index=True).astype({"n": "int64"})
+                held += len(nz)
+                if held >= WEIGHTS_AT_ONCE:
+                    yield pd.concat(out, ignore_index=True).astype({"n": "int64"})
+                    out, held = [], 0
+        if out:
+            yield pd.concat(out, ignore_index=True).astype({"n": "int64"})
 
     return run
 
