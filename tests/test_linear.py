@@ -35,6 +35,15 @@ def made_up_rows(labels: int, terms: int, docs: int) -> pd.DataFrame:
                          "terms": texts, "weights": [[0.18] * 30] * docs})
 
 
+def test_training_hands_over_weights_in_parts(monkeypatch):
+    rows, labels = made_up_rows(20, 200, 400), [f"l{i:03}" for i in range(20)]
+    monkeypatch.setattr(linear, "WEIGHTS_AT_ONCE", 500)
+    parts = list(linear._sgd_partition(labels, 1e-4, 2_000)(iter([rows])))
+    assert len(parts) > 3 and max(map(len, parts)) < 500 + 201
+    whole = pd.concat(parts)
+    assert list(whole.loc[whole["term"].isna(), "label"]) == labels
+
+
 def test_scoring_memory_does_not_follow_the_documents():
     docs = made_up_rows(300, 2_000, 2_000).rename(columns={"weights": "values"})
     terms, weights = [f"t{i}" for i in range(2_000)], np.random.default_rng(4).normal(size=(300, 2_000))
