@@ -273,6 +273,18 @@ def fit_centroids(vectors: np.ndarray, count: int, rounds: int = 12, seed: int =
     return centroids
 
 
+def first_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows that come first by a hash of their ``id``.
+
+    The last of them is found among the ids alone, so no task hands over ``count`` whole rows.
+    """
+    place = F.struct(F.xxhash64("id").alias("hash"), F.col("id"))
+    last = rows.select(place.alias("place")).orderBy("place").limit(count).agg(F.max("place").alias("place")).first().place
+    if last is None:
+        return rows.limit(0)
+    return rows.where(place <= F.struct(F.lit(last.hash).alias("hash"), F.lit(last.id).alias("id"))).orderBy(F.xxhash64("id"), "id").limit(count)
+
+
 class InvertedLists:
     """Vectors filed by their nearest centroid: ``<root>/lists/list=<n>/``, with the centroids in ``<root>/centroids``.
 
@@ -288,7 +300,7 @@ class InvertedLists:
         """Files all vectors that have a direction and returns them with their ``list``; about as many lists as the root of their number."""
         held = _valid(vectors, vec).select(F.col(key).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("v")).checkpoint()
         lists = lists or max(1, min(self.MOST_LISTS, math.isqrt(held.count())))
-        sample = np.array([r.v for r in held.orderBy(F.xxhash64("id"), "id").limit(self.SAMPLE).collect()])
+        sample = np.array([r.v for r in first_by_hash(held, self.SAMPLE).collect()])
         centroids = fit_centroids(sample / np.linalg.norm(sample, axis=1, keepdims=True), lists) if len(sample) else np.zeros((0, 1))
         self.spark.createDataFrame(list(enumerate(centroids.tolist())), "list int, v array<double>").write.parquet(f"{self.root}/centroids")
         filed = held.withColumn("list", F.get(self._nearest("v", 1), F.lit(0)))

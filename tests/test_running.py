@@ -93,3 +93,10 @@ def test_concordance_is_the_same_with_many_bigrams(spark, monkeypatch):
     monkeypatch.setattr(papers, "BROADCAST_BIGRAMS", 0)
     assert few == sorted(papers.concordance(docs, bigrams).collect())
     assert [(r.position, r.left_context, r.right_context) for r in few] == [(0, "", "jumps red fox"), (3, "red fox jumps", "")]
+
+
+def test_first_rows_by_hash(spark):
+    rows = spark.range(1_000).withColumn("v", F.col("id") * 2)
+    wanted = rows.orderBy(F.xxhash64("id"), "id").collect()[:70]
+    assert retrieval.first_by_hash(rows, 70).collect() == wanted
+    assert retrieval.first_by_hash(rows.limit(0), 70).collect() == []
