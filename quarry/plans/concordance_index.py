@@ -33,7 +33,8 @@ def build_index(cleaned: DataFrame, path: str) -> None:
     numbered = cleaned.select("doc_id", "tokens", F.monotonically_increasing_id().alias("row"))
     numbered.withColumn("folder", F.pmod(F.shiftright("row", 33), F.lit(FOLDERS)).cast("int")).write.partitionBy("folder").parquet(f"{path}/texts")
     texts = spark.read.schema("doc_id long, tokens array<string>, row long, folder int").parquet(f"{path}/texts")
-    pairs = texts.select("row", F.posexplode(adjacent_pairs("tokens")).alias("position", "bigram")).withColumn("folder", pair_folder("bigram"))
+    # An outer explode keeps Spark from filtering by the number of pairs first, for which it would form all pairs twice.
+    pairs = texts.select("row", F.posexplode_outer(adjacent_pairs("tokens")).alias("position", "bigram")).where("bigram IS NOT NULL").withColumn("folder", pair_folder("bigram"))
     # Ranges end inside a pair where it is frequent.
     (pairs.repartitionByRange("folder", "bigram", "row").sortWithinPartitions("folder", "bigram", "row", "position")
      .write.partitionBy("folder").parquet(f"{path}/pairs"))
