@@ -41,18 +41,16 @@ def _sgd_partition(labels: list[str], alpha: float, block_cells: int):
     t0 = 1.0 / (typw * alpha)
 
     def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        df = pd.concat(frames, ignore_index=True)
-        if df.empty:
-            return
-        df = df.sort_values(["_order", "_key"], kind="stable")
+        # Of each batch only numbers are kept: the texts of all terms would take many times as much memory.
         vocab: dict[str, int] = {}
         rows = []
-        for terms, weights, lab in zip(df["terms"], df["weights"], df["label"]):
-            idx = np.fromiter((vocab.setdefault(t, len(vocab)) for t in terms), dtype=np.int64, count=len(terms))
-            rows.append((idx, np.asarray(weights, dtype=np.float64), lab_index[lab]))
+        for df in batches:
+            for order, key, terms, weights, lab in zip(df["_order"], df["_key"], df["terms"], df["weights"], df["label"]):
+                idx = np.fromiter((vocab.setdefault(t, len(vocab)) for t in terms), dtype=np.int32, count=len(terms))
+                rows.append((order, key, idx, np.array(weights, dtype=np.float64), lab_index[lab]))
+        if not rows:
+            return
+        rows.sort(key=lambda row: row[:2])
         n_vocab = max(1, len(vocab))
         terms_by_index = np.empty(n_vocab, dtype=object)
         for t, i in vocab.items():
@@ -65,7 +63,7 @@ def _sgd_partition(labels: list[str], alpha: float, block_cells: int):
             W = np.zeros((stop - start, n_vocab))
             b = np.zeros(stop - start)
             scale = 1.0
-            for t, (idx, vals, lab) in enumerate(rows):
+            for t, (_, _, idx, vals, lab) in enumerate(rows):
                 eta = 1.0 / (alpha * (t0 + t))
                 y = -np.ones(stop - start)
                 if start <= lab < stop:

@@ -56,3 +56,20 @@ def test_scoring_memory_does_not_follow_the_documents():
         tracemalloc.stop()
     print("peak MB", peak / 1e6)
     assert len(found) == 2_000 and peak < 400e6
+
+
+def test_training_keeps_no_texts_of_earlier_batches():
+    """Sixty batches of made-up rows take little more memory than the weights of one."""
+    def batches():
+        for at in range(60):
+            rows = made_up_rows(5, 200, 500)
+            yield rows.assign(_key=[f"{at}:{k}" for k in rows["_key"]], weights=[np.full(30, 0.18) for _ in range(len(rows))])
+    labels = [f"l{i:03}" for i in range(5)]
+    tracemalloc.start()
+    try:
+        weights = pd.concat(linear._sgd_partition(labels, 1e-4, 2_000)(batches()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    print("peak MB", peak / 1e6)
+    assert weights["n"].sum() == 5 * 30_000 and peak < 40e6
