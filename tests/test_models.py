@@ -67,3 +67,7 @@ def test_saved_paperless_models_score_alike(spark, tables, tmp_path, model):
     load = lambda: paperless_models.trees.score(paperless_models.PipelineModel.load(f"{tmp_path}/{model}"), rows.where("split = 'test'"))
     assert area(load()) >= 0.65
     assert load().select("account_id", "probability").exceptAll(load().select("account_id", "probability")).count() == 0
+
+
+def test_forests_remember_the_node_of_each_row():
+    assert paperless_models.classifier("forest", 9).getCacheNodeIds() and paperless_models.classifier("bagged", 9).getCacheNodeIds()
