@@ -71,3 +71,9 @@ def test_saved_paperless_models_score_alike(spark, tables, tmp_path, model):
 
 def test_forests_remember_the_node_of_each_row():
     assert paperless_models.classifier("forest", 9).getCacheNodeIds() and paperless_models.classifier("bagged", 9).getCacheNodeIds()
+
+
+def test_rows_for_scoring_are_put_beside_similar_ones(spark):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "id % 10 AS x")
+    found = [r.x for r in paperless_models.alike_together(rows, ["x"]).collect()]
+    assert found == sorted(found) and len(found) == 100
