@@ -5,23 +5,18 @@ of 51 words, wherever in a line it begins.  A window that occurs again anywhere
 keeps its first occurrence; the words that later occurrences cover are removed,
 overlapping windows merged.  Lines and runs are compared word by word.
 
-Hashing every run of a corpus would multiply it.  Of the short shingles within a run,
-the one with the smallest hash stands for it: neighbouring runs mostly share theirs, and equal runs
-always do.  These marks and the line windows are looked up first, and
-only runs whose mark occurs again are compared.  Of texts that occur more than
-once only the first is searched: all windows of its copies are later ones.
+Hashing every run of a corpus would multiply it.  About one word in ten is chosen by
+its hash, and more where chosen words lie far apart, so that every run holds one with its
+neighbours.  These and the line windows are looked up first, and only runs
+whose chosen words all occur again are compared.  Of texts that occur more than
+once only the first is compared: all windows of its copies are later ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.ngram_join import REMEMBERED, WordHashes, scattered
 from quarry.operators.running import running_sums
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -29,65 +24,35 @@ from quarry.sources.tables import read_table
 WINDOW_LINES = 3
 #: A run of more words than this is a passage, however many lines it takes.
 PASSAGE_WORDS = 50
-#: Stands for a line break between words; no UTF-8 text holds this byte.
-BREAK = b"\xff"
-BASE = 0x9E3779B97F4A7C15
-#: Powers of ``BASE`` and of its inverse, modulo 2 ** 64, for texts of up to so many words as were seen.
-POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: One in so many words is chosen.
+CHOSEN_WORDS = 10
+NO_NUMBERS = "CAST(array() AS array<int>)"
 
 
-def powers(count: int) -> list[np.ndarray]:
-    if len(POWERS[0]) < count:
-        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            POWERS[i] = np.r_[np.uint64(1), np.cumprod(np.full(2 * count, base, np.uint64))]
-    return [p[:count] for p in POWERS]
+def hashed_lines(text: str) -> Column:
+    """For every line that holds text the hashes of its words."""
+    plain = F.col(text)
+    for space in "\t\x0b\f\r":
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    words = F.transform(F.split(plain, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
+    return F.transform(F.filter(words, lambda line: F.size(line) > 0), lambda line: F.transform(line, lambda word: F.xxhash64(word)))
 
 
-def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` consecutive values, from running minima of blocks in both directions."""
-    padded = np.r_[values, np.full(-len(values) % width, np.iinfo(np.uint64).max, np.uint64)].reshape(-1, width)
-    ahead = np.minimum.accumulate(padded, axis=1).ravel()
-    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    count = len(values) - width + 1
-    return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
+def numbers(first: str, last: str) -> str:
+    """SQL for the numbers from ``first`` to ``last``, none if that is smaller."""
+    return f"if({first} <= {last}, sequence({first}, {last}), {NO_NUMBERS})"
 
 
-class TextWindows:
-    """The windows of one text as hashes that depend only on their words.
+def hash_of(array: str, places: list[str]) -> str:
+    return f"xxhash64({', '.join(f'get({array}, {place})' for place in places)})"
 
-    ``lines`` has one value per line window, which covers the words from ``line_starts[i]`` to ``line_ends[i]``.  ``marks``
-    has one value per run of ``words + 1`` words: its smallest shingle hash.
-    """
 
-    def __init__(self, text: bytes | None, hashes: WordHashes, lines: int, words: int):
-        if len(hashes) > REMEMBERED:
-            hashes.clear()
-        parts = (text or b"").replace(b"\n", b" " + BREAK + b" ").split()
-        held = np.fromiter(map(hashes.__getitem__, parts), np.uint64, len(parts))
-        broken = held == np.uint64(hashes[BREAK])
-        self.held = held[~broken]
-        count, self.run = len(self.held), words + 1
-        up, self.down = powers(count + 1)
-        self.sums = np.r_[np.uint64(0), np.cumsum(self.held * up[:count])]
-        line = np.cumsum(broken)[~broken]
-        starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if count else np.zeros(0, np.int64)
-        ends = np.r_[starts[1:], count][:len(starts)]
-        windows = max(0, len(starts) - lines + 1)
-        self.lines = np.full(windows, lines, np.uint64)
-        each = self.between(starts, ends)
-        for i in range(lines):
-            self.lines = scattered(self.lines + each[i:i + windows])
-        self.line_starts, self.line_ends = starts[:windows], ends[len(ends) - windows:]
-        short = max(1, words // 5)
-        self.shingles = self.between(np.arange(count - short + 1), np.arange(short, count + 1)) if count >= self.run else self.held[:0]
-        self.marks = smallest_ahead(self.shingles, self.run - short + 1) if count >= self.run else self.held[:0]
-
-    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of the words from each start up to its end."""
-        return scattered((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
-
-    def runs(self, at: np.ndarray) -> np.ndarray:
-        return self.between(at, at + self.run)
+def with_words(rows: DataFrame, text: str, words: int) -> DataFrame:
+    """``text`` replaced by ``__held``, the hashes of each line's words, ``__words``, all of them, ``__lines``, a hash per line, and ``__marks``, the chosen words."""
+    held = rows.withColumn("__held", hashed_lines(text)).drop(text).withColumns({
+        "__words": F.flatten("__held"), "__lines": F.expr("transform(__held, line -> xxhash64(line))")})
+    chosen = f"filter(sequence(0, size(__words) - 1), i -> get(__words, i) % {CHOSEN_WORDS} = 0)"
+    return held.withColumn("__marks", F.expr(f"if(size(__words) > {words}, {chosen}, {NO_NUMBERS})"))
 
 
 def first_texts(keyed: DataFrame, text: str) -> DataFrame:
@@ -97,68 +62,47 @@ def first_texts(keyed: DataFrame, text: str) -> DataFrame:
     return ranked.select("__hash", "__first", "__chars", F.col("upto___one").alias("__rank")).checkpoint()
 
 
-def values_again(read: DataFrame, lines: int, words: int) -> DataFrame:
-    """Per text (``__hash``) the values, line windows and marks, that occur again, as ``__starts`` and ``__ends`` of ranges of their numbers.
+def values_again(read: DataFrame, text: str, lines: int, words: int) -> DataFrame:
+    """Per text (``__hash``) what occurs again, in ``__again``: chosen words with their neighbours by number, line windows as -1, -2 and so on.
 
-    A text's distinct values are numbered in order, line windows first.  What occurs in several texts of one batch is known to repeat: only
-    one of them asks the other tasks, so frequent passages are counted before the shuffle.
+    Where no word is chosen for so long that a run might hold none, those far from both ends are looked up too.
     """
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            names = batch.column(0).to_numpy()
-            _, distinct = np.unique(names, return_index=True)
-            values, owners, numbers, known = ([np.zeros(0, t)] for t in (np.uint64, np.int64, np.int32, bool))
-            for i in distinct.tolist():
-                held = TextWindows(batch.column(1)[i].as_py(), hashes, lines, words)
-                at = 0
-                for kind, places in ((held.lines, held.lines), (held.marks, held.shingles)):
-                    found, places = np.unique(kind), np.sort(places)
-                    values.append(found)
-                    known.append(np.searchsorted(places, found, "right") - np.searchsorted(places, found) > 1)  # repeats within the text
-                    numbers.append(np.arange(at, at + len(found), dtype=np.int32))
-                    at += len(found)
-                owners.append(np.full(at, names[i]))
-            values, owners, numbers, known = map(np.concatenate, (values, owners, numbers, known))
-            _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
-            known |= counts[place] > 1
-            asking = np.ones(len(values), bool)
-            order = np.argsort(place, kind="stable")
-            asking[order[1:]] = place[order][1:] != place[order][:-1]
-            spread = scattered(owners.view(np.uint64))
-            for key, chosen, told in ((values, asking, False), (spread, known, True)):
-                yield pa.RecordBatch.from_arrays([pa.array(key[chosen].view(np.int64)), pa.array(owners[chosen]), pa.array(numbers[chosen]),
-                                                  pa.array(np.full(int(chosen.sum()), told))], ["value", "__hash", "number", "known"])
-
-    rows = read.mapInArrow(listed, "value long, __hash long, number int, known boolean")
-    beside = Window.partitionBy("value", "known").orderBy("__hash")
-    alone = F.coalesce(F.lag("__hash").over(beside) == F.col("__hash"), F.lit(True)) & F.coalesce(F.lead("__hash").over(beside) == F.col("__hash"), F.lit(True))
-    again = rows.withColumn("alone", alone).where("known OR NOT alone").groupBy("__hash").agg(F.sort_array(F.collect_set("number")).alias("n"))
-    return again.select("__hash", F.expr("filter(n, (x, i) -> i = 0 OR get(n, i - 1) < x - 1)").alias("__starts"),
-                        F.expr("filter(n, (x, i) -> i = size(n) - 1 OR get(n, i + 1) > x + 1)").alias("__ends"))
+    beside = words // 16
+    apart = words // 2 - beside
+    between = numbers(f"a + {apart + 1}", f"get(__ends, j + 1) - {apart + 1}")
+    chosen = f"filter(flatten(transform(__ends, (a, j) -> concat(array(a), {between}))), i -> i >= {beside} AND i + {beside} < size(__words))"
+    near = hash_of("__words", [f"i + {k}" for k in range(-beside, beside + 1)])
+    asked = (f"concat(transform({numbers('0', f'size(__lines) - {lines}')}, i -> struct(-1 - i AS at, {hash_of('__lines', [f'i + {k}' for k in range(lines)])} AS value)),"
+             f" transform(if(size(__words) > {words}, {chosen}, {NO_NUMBERS}), i -> struct(i AS at, {near} AS value)))")
+    rows = (with_words(read, text, words).withColumn("__ends", F.expr("concat(array(-1), __marks, array(size(__words)))"))
+            .select("__hash", F.explode_outer(F.expr(asked)).alias("v")).where("v IS NOT NULL").select("__hash", "v.*"))
+    same = Window.partitionBy("value")
+    again = (F.min("__hash").over(same) < F.max("__hash").over(same)) | (F.min("at").over(same) < F.max("at").over(same))
+    return rows.withColumn("again", again).where("again").groupBy("__hash").agg(F.collect_set("at").alias("__again"))
 
 
 def windows_again(held: DataFrame, text: str, lines: int, words: int, bits: int) -> DataFrame:
-    """``value``, ``place`` (rank and position) and ``size`` in words of the windows whose value or mark occurs again."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-            for content, rank, starts, ends in zip(*batch.columns):
-                own = TextWindows(content.as_py(), hashes, lines, words)
-                (_, line), (_, mark) = (np.unique(kind, return_inverse=True) for kind in (own.lines, own.marks))
-                again = np.zeros(len(own.lines) + len(own.marks) + 1, np.int64)
-                again[starts.values.to_numpy()] += 1
-                again[ends.values.to_numpy() + 1] -= 1
-                again = np.cumsum(again) > 0
-                first, at = again[line], np.flatnonzero(again[mark + (line.max() + 1 if len(line) else 0)])
-                place = rank.as_py() << bits
-                found.append((own.lines[first], place + own.line_starts[first], (own.line_ends - own.line_starts)[first]))
-                found.append((own.runs(at), place + at, np.full(len(at), own.run)))
-            value, place, size = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(place), pa.array(size.astype(np.int32))], ["value", "place", "size"])
-
-    return held.select(F.col(text).cast("binary"), "__rank", "__starts", "__ends").mapInArrow(listed, "value long, place long, size int")
+    """``value``, ``place`` (rank and position) and ``size`` in words of the windows that may occur again.
+
+    A run that repeats holds no chosen word that does not: it lies between two such words, or reaches into their neighbours at most.
+    """
+    beside, run = words // 16, words + 1
+    single = f"array_except(filter(__marks, i -> i >= {beside} AND i + {beside} < size(__words)), __again)"
+    starts = numbers(f"greatest(0, a - {beside - 1})", f"least(size(__words), get(__single, j + 1) + {beside}) - {run}")
+    begins = "filter(transform(flatten(transform(__held, line -> transform(line, (w, i) -> i = 0))), (first, i) -> if(first, i, NULL)), i -> i IS NOT NULL)"
+    found = (with_words(held, text, words).withColumn("__begins", F.expr(f"if(exists(__again, x -> x < 0), {begins}, {NO_NUMBERS})"))
+             .withColumn("__single", F.expr(f"concat(array(-1), {single}, array(size(__words)))"))
+             .withColumns({"__starts": F.expr(f"flatten(transform(__single, (a, j) -> {starts}))"), "__parts": F.col("__words")}))
+    size = 1
+    while 4 * size < run:  # hashes of 4, 16 and so on words, from which those of whole runs follow
+        found = found.withColumn("__parts", F.expr(f"if(size(__starts) > 0, transform(__parts, (x, i) -> {hash_of('__parts', [f'i + {k * size}' for k in range(4)])}), NULL)"))
+        size *= 4
+    whole = hash_of("__parts", [f"i + {min(k * size, run - size)}" for k in range(4)])
+    first = f"shiftleft(__rank, {bits})"
+    begin, end = "get(__begins, -1 - x)", f"coalesce(get(__begins, {lines - 1} - x), size(__words))"
+    windows = (f"concat(transform(__starts, i -> struct({whole} AS value, {first} + i AS place, {run} AS size)), transform(filter(__again, x -> x < 0),"
+               f" x -> struct({hash_of('__lines', [f'{k - 1} - x' for k in range(lines)])} AS value, {first} + {begin} AS place, {end} - {begin} AS size)))")
+    return found.select(F.explode_outer(F.expr(windows)).alias("w")).where("w IS NOT NULL").select("w.*")
 
 
 def later_windows(occurs: DataFrame, bits: int) -> DataFrame:
@@ -186,9 +130,9 @@ def repeated_parts(keyed: DataFrame, text: str, lines: int, words: int) -> DataF
     """Per ``__key`` the word ranges to remove, ``__cut``, or ``__copy`` for a text that occurred before."""
     firsts = first_texts(keyed, text)
     bits = max(1, (firsts.agg(F.max("__chars")).first()[0] or 0).bit_length())
-    read = keyed.select(F.col("__key.__text_hash").alias("__hash"), F.col(text).cast("binary"))
-    around = as_written(values_again(read, lines, words).join(firsts, "__hash").select("__first", "__rank", "__starts", "__ends"), "windows-again")
-    held = keyed.select("__key", text).join(around, F.col("__key") == F.col("__first"))
+    read = keyed.select(F.col("__key.__text_hash").alias("__hash"), text)
+    around = as_written(values_again(read, text, lines, words).join(firsts, "__hash").select("__first", "__rank", "__again"), "windows-again")
+    held = keyed.select("__key", text).join(around, F.col("__key") == F.col("__first")).select("__rank", "__again", text)
     ranges = (later_windows(windows_again(held, text, lines, words, bits), bits).groupBy("__rank")
               .agg(F.sort_array(F.collect_list("start")).alias("s"), F.sort_array(F.collect_list("end")).alias("e")))
     named = ranges.join(firsts, "__rank").select(F.col("__first").alias("__key"), F.expr(union_of("s", "e")).alias("__cut"), F.lit(False).alias("__copy"))

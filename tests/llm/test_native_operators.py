@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quarry.llm.licenses import NOTICES, notice_table, scan_notices
-from quarry.llm.line_dedup import drop_repeated_lines
+from quarry.llm.line_dedup import drop_repeated_lines, values_again, windows_again
 from quarry.llm.mixing import mix_sources, prose_weight, word_count
 from quarry.llm.sharding import interleave
 
@@ -160,6 +160,20 @@ def test_passages_within_longer_lines_go(spark):
     assert {r.doc_id: r.text for r in rows} == expected and sum(expected[i] != text for i, text in docs) > 20
 
 
+def test_windows_are_found_by_spark_alone(spark, capsys):
+    """Made-up words: no Python worker reads the texts, and only what occurs again is named."""
+    passage = " ".join(f"p{i}" for i in range(80))
+    texts = spark.createDataFrame([(1, f"a {passage}"), (2, f"b\nc {passage} d"), (3, " ".join(f"q{i}" for i in range(80)))], "__hash long, text string")
+    again = values_again(texts, "text", 3, 50)
+    windows = windows_again(texts.join(again, "__hash").withColumnRenamed("__hash", "__rank"), "text", 3, 50, 10)
+    windows.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "Python" not in plan and "Arrow" not in plan
+    assert {r["__hash"] for r in again.collect()} == {1, 2}
+    twice = [r.value for r in windows.groupBy("value").count().where("count = 2").collect()]
+    assert len(twice) == 30
+
+
 def test_white_space_around_a_removed_passage(spark):
     passage = " ".join(f"p{i}" for i in range(51))
     docs = [(1, passage), (2, f"  a {passage} b\n\nc  \n"), (3, f"d\n{passage} e"), (4, f"f {passage}\ng"), (5, f"h\n\n{passage}\n")]
