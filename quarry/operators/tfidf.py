Count terms inside each document for TF-IDF

Symptom: tariff_tfidf shuffled many times the size of the descriptions it reads.
Evidence: Over 247,045 lines it wrote 174 MB of shuffle and read 207 MB. Every description was split into (line, term) rows twice, these were shuffled to be counted, and again to be joined with the vocabulary's weights and with each line's norm.
Fix: Terms are counted inside the row of their document, and rows are grouped only where several share a key. The vocabulary, at most 300,000 terms at any size, is broadcast, and a window takes each line's norm, so weighted terms are shuffled once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 409 s, shuffle 1.67 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 252 -> 201 MB; at 6 GB of input CPU 2341 -> 1660 s, shuffle 10.13 -> 4.13 GB, spill 4.63 -> 0.00 GB, read 0.99 -> 1.06 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 1174 -> 302 MB; with hot keys, at 1 GB of input CPU 515 -> 464 s, shuffle 1.67 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 201 MB.

@@ -1,28 +1,28 @@
 """TF-IDF over a long (document, term) table, with a fitted vocabulary.
 
-Documents are exploded into ``(doc, term, tf)`` rows; document frequencies
-and total counts are one grouped aggregate per term.  The vocabulary keeps
-the ``max_features`` most frequent terms (ties by term text), so its size is
-bounded by that parameter, never by the corpus.  Weights are
-``tf * (ln((1 + n) / (1 + df)) + 1)``, L2-normalised per document.
+Terms are counted inside each document's row; document frequencies and total
+counts are one grouped aggregate per term.  The vocabulary keeps the
+``max_features`` most frequent terms (ties by term text), so its size is
+bounded by that parameter, never by the corpus, and every task gets a copy.
+Weights are ``tf * (ln((1 + n) / (1 + df)) + 1)``, L2-normalised per document.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import unigrams_and_bigrams, word_tokens
+from quarry.operators.terms import count_terms
 
 MAX_FEATURES = 300_000
 
 
 def term_counts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, term, tf)`` for word unigrams and bigrams of each document."""
-    terms = docs.select(key, F.explode(unigrams_and_bigrams(word_tokens(text))).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    return count_terms(docs, key, unigrams_and_bigrams(word_tokens(text))).withColumnRenamed("n", "tf")
 
 
 @dataclass
@@ -30,12 +30,11 @@ class TfidfModel:
     idf: DataFrame  # (term, idf)
 
     def transform(self, docs: DataFrame, key: str, text: str) -> DataFrame:
-        """``(key, term, weight)`` for vocabulary terms, L2-normalised per document."""
-        tf = term_counts(docs, key, text).join(self.idf, "term")
+        """``(key, term, weight)`` for vocabulary terms, L2-normalised per document; documents without a key have none."""
+        tf = term_counts(docs.where(F.col(key).isNotNull()), key, text).join(F.broadcast(self.idf), "term")
         raw = tf.select(key, "term", (F.col("tf") * F.col("idf")).alias("w"))
-        norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-        return (raw.join(norms, key).select(key, "term", (F.col("w") / F.col("_norm")).alias("weight"))
-                .filter(F.col("weight") > 0))
+        norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
+        return raw.select(key, "term", (F.col("w") / norm).alias("weight")).filter(F.col("weight") > 0)
 
     def save(self, path: str) -> None:
         self.idf.write.mode("overwrite").parquet(path)
