@@ -6,10 +6,11 @@ import pytest
 
 from quarry.operators.terms import count_terms
 from quarry.operators.tfidf import TfidfModel, fit_tfidf
+from quarry.plans import reviews
 
 
 def test_terms_are_counted_over_all_rows_of_a_key(spark):
-    docs = [(1, ["b", "a", "b"]), (2, ["a"]), (2, ["c", "a"]), (None, ["a"]), (None, ["a", "b"]), (3, []), (4, None), (5, ["", "é", ""])]
+    docs = [(1, ["b", "a", "b"]), (2, ["a"]), (2, ["c", "a"]), (None, ["a"]), (None, ["a", "b"]), (3, []), (4, None), (5, ["", "é", None, ""])]
     found = count_terms(spark.createDataFrame(docs, "id long, terms array<string>"), "id", "terms").collect()
     assert sorted(map(tuple, found), key=str) == sorted(
         [(1, "a", 1), (1, "b", 2), (2, "a", 2), (2, "c", 1), (None, "a", 2), (None, "b", 1), (5, "", 2), (5, "é", 1)], key=str)
@@ -37,3 +38,16 @@ def test_weights_of_repeated_missing_and_empty_documents(spark):
     red, rare = 2 * (math.log(6 / 4) + 1), math.log(6 / 2) + 1
     norm = math.sqrt(red ** 2 + 2 * rare ** 2)
     assert found == pytest.approx({(1, "red"): red / norm, (1, "wine"): rare / norm, (1, "red wine"): rare / norm, (2, "red"): 1.0})
+
+
+def test_document_terms_are_not_held_in_a_grouping(spark, small_tables):
+    """A grouping by document and term would hold the terms of all documents that a task reads."""
+    plan = reviews.doc_term_counts(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
+def test_word_pairs_stay_within_the_rows_of_a_document(spark):
+    cleaned = spark.createDataFrame([(1, ["a", "b"]), (1, ["a", "b", "a"]), (2, ["b"]), (3, [])], "doc_id long, tokens array<string>")
+    counts = {(r.doc_id, r.term): r.n for r in reviews.term_counts(cleaned, (1, 2)).collect()}
+    assert counts == {(1, "a"): 3, (1, "b"): 2, (1, "a b"): 2, (1, "b a"): 1, (2, "b"): 1}
+    assert {r.n for r in reviews.term_counts(cleaned, (1, 2), binary=True).collect()} == {1}
